@@ -137,15 +137,19 @@ GOLD_REFERENCES = [
 ]
 
 
-def build_gold(spark: SparkSession, silver: dict[str, DataFrame],
-               cfg: WarehouseConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
-    """All thirteen gold tables from the silver tables."""
-    postings = silver["silver_job_postings"]
-    gold = {
-        "dim_date": dim_date(spark, cfg),
-        "dim_job": dim_job(postings, cfg),
-        "fct_job_postings": fct_job_postings(postings, silver["silver_job_timelife"], cfg),
+def gold_builders(spark: SparkSession, silver, cfg: WarehouseConfig = DEFAULT_CONFIG) -> dict:
+    """Builders of the thirteen gold tables; ``silver`` may be a lazy mapping."""
+    builders = {
+        "dim_date": lambda: dim_date(spark, cfg),
+        "dim_job": lambda: dim_job(silver["silver_job_postings"], cfg),
+        "fct_job_postings": lambda: fct_job_postings(silver["silver_job_postings"], silver["silver_job_timelife"],
+                                                     cfg),
     }
-    gold.update({g: silver[s] for g, s in GOLD_LOOKUPS.items()})
-    gold.update({g: silver[s] for g, s in GOLD_BRIDGES.items()})
-    return gold
+    builders.update({g: (lambda s=s: silver[s]) for g, s in GOLD_LOOKUPS.items()})
+    builders.update({g: (lambda s=s: silver[s]) for g, s in GOLD_BRIDGES.items()})
+    return builders
+
+
+def build_gold(spark: SparkSession, silver, cfg: WarehouseConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+    """All thirteen gold tables from the silver tables."""
+    return {name: build() for name, build in gold_builders(spark, silver, cfg).items()}

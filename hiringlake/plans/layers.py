@@ -9,18 +9,38 @@ one plan.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hiringlake.config import DEFAULT_CONFIG, WarehouseConfig
 from hiringlake.plans import extracts as ex
-from hiringlake.plans.gold import build_gold
-from hiringlake.plans.silver import build_silver
+from hiringlake.plans.gold import gold_builders
+from hiringlake.plans.silver import silver_builders
 from hiringlake.sources.pages import read_function_groups, sightings
 
 
+class LazyTables(Mapping):
+    """Named DataFrames whose plans are built on first access, then reused."""
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
 def read_inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The raw inputs: saved search pages, the function-group list and the city register."""
     def table(name: str) -> DataFrame:
@@ -62,7 +82,13 @@ class Layers:
 
     @cached_property
     def sightings(self) -> DataFrame:
-        return sightings(spread(self.pages), self.groups)
+        """Parsed sightings, kept (memory, then local disk) after their first use.
+
+        Most reports read several extracts, each a different projection of the
+        parse; keeping it means every page body is parsed once per session. A lost
+        block is simply recomputed from the pages.
+        """
+        return sightings(spread(self.pages), self.groups).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def distinct_sightings(self) -> DataFrame:
@@ -70,42 +96,45 @@ class Layers:
         return self.sightings.dropDuplicates(["page_seq", "hit_pos"])
 
     def extract(self, name: str) -> DataFrame:
-        """One daily extract over every load date."""
-        return self._extracts[name]
+        """One daily extract over every load date (built on first use)."""
+        return self.bronze[name] if name in self.bronze else self._city_extract_map[name]
 
     @cached_property
-    def _extracts(self) -> dict[str, DataFrame]:
-        s = self.sightings
-        out = {name: fn(s) for name, fn in ex.EXTRACTS_WITHOUT_CITIES.items()}
-        locations = ex.location_elements(s)
-        register = ex.city_register(locations, self.known_cities)
-        out["cities"] = locations.select("load_date", "city_name").distinct() \
-            .join(register, "city_name").select("load_date", "city_id", "city_name")
+    def _register(self) -> tuple[DataFrame, DataFrame]:
+        locations = ex.location_elements(self.sightings)
+        return locations, ex.city_register(locations, self.known_cities)
+
+    @cached_property
+    def _city_extract_map(self) -> dict[str, DataFrame]:
+        locations, register = self._register
         first = ex.first_per_key(locations, ["load_date", "api_city_id"], ["page_seq", "hit_pos", "pos"],
                                  ["city_name"])
-        out["api_city_mapping"] = first.join(register, "city_name").select("load_date", "api_city_id", "city_id")
-        out["job_cities"] = locations.select("load_date", "job_id", "city_name").distinct() \
-            .join(register, "city_name").select("load_date", "job_id", "city_id").distinct()
-        return out
+        return {
+            "cities": locations.select("load_date", "city_name").distinct()
+            .join(register, "city_name").select("load_date", "city_id", "city_name"),
+            "api_city_mapping": first.join(register, "city_name").select("load_date", "api_city_id", "city_id"),
+            "job_cities": locations.select("load_date", "job_id", "city_name").distinct()
+            .join(register, "city_name").select("load_date", "job_id", "city_id").distinct(),
+        }
 
     @cached_property
-    def bronze(self) -> dict[str, DataFrame]:
+    def bronze(self) -> LazyTables:
         """The twelve extracts kept in bronze, over every load date."""
-        return {n: df for n, df in self._extracts.items() if n not in ex.NOT_IN_BRONZE}
+        s = self.sightings
+        builders = {name: (lambda fn=fn: fn(s)) for name, fn in ex.EXTRACTS_WITHOUT_CITIES.items()}
+        for name in ("cities", "job_cities"):
+            builders[name] = (lambda name=name: self._city_extract_map[name])
+        return LazyTables(builders)
 
     @cached_property
-    def silver(self) -> dict[str, DataFrame]:
-        return build_silver(self.bronze, self.cfg)
+    def silver(self) -> LazyTables:
+        return LazyTables(silver_builders(self.bronze, self.cfg))
 
     @cached_property
-    def gold(self) -> dict[str, DataFrame]:
-        return build_gold(self.spark, self.silver, self.cfg)
+    def gold(self) -> LazyTables:
+        return LazyTables(gold_builders(self.spark, self.silver, self.cfg))
 
     def load_dates(self) -> list:
         """Distinct load dates of the pages, ascending (a small list: one per crawl day)."""
         rows = self.pages.select("load_date").distinct().orderBy("load_date").collect()
         return [r[0] for r in rows]
-
-
-def with_load_date_filter(df: DataFrame, upto) -> DataFrame:
-    return df.where(F.col("load_date") <= F.lit(upto))

@@ -158,20 +158,34 @@ SILVER_REFERENCES = [
 ]
 
 
-def build_silver(bronze: dict[str, DataFrame], cfg: WarehouseConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
-    """All twelve silver tables from bronze histories keyed by extract name."""
-    postings = silver_job_postings(bronze["job_postings"], cfg)
+def silver_builders(bronze, cfg: WarehouseConfig = DEFAULT_CONFIG) -> dict:
+    """Builders of the twelve silver tables from bronze histories keyed by extract name.
+
+    ``bronze`` may be a lazy mapping; each builder touches only the tables it needs.
+    """
+    built: dict[str, DataFrame] = {}
+
+    def postings() -> DataFrame:
+        if "p" not in built:
+            built["p"] = silver_job_postings(bronze["job_postings"], cfg)
+        return built["p"]
+
     return {
-        "silver_companies": silver_companies(bronze["companies"]),
-        "silver_cities": silver_cities(bronze["cities"]),
-        "silver_skills": silver_skills(bronze["skills"]),
-        "silver_benefits": silver_benefits(bronze["benefits"]),
-        "silver_industries": silver_industries(bronze["industries"]),
-        "silver_job_functions": silver_job_functions(bronze["job_functions"]),
-        "silver_group_job_functions": silver_group_job_functions(bronze["group_job_functions"]),
+        "silver_companies": lambda: silver_companies(bronze["companies"]),
+        "silver_cities": lambda: silver_cities(bronze["cities"]),
+        "silver_skills": lambda: silver_skills(bronze["skills"]),
+        "silver_benefits": lambda: silver_benefits(bronze["benefits"]),
+        "silver_industries": lambda: silver_industries(bronze["industries"]),
+        "silver_job_functions": lambda: silver_job_functions(bronze["job_functions"]),
+        "silver_group_job_functions": lambda: silver_group_job_functions(bronze["group_job_functions"]),
         "silver_job_postings": postings,
-        "silver_job_timelife": silver_job_timelife(bronze["job_timelife"], postings),
-        "silver_job_skills": silver_bridge(bronze["job_skills"], "skill_id", postings),
-        "silver_job_cities": silver_bridge(bronze["job_cities"], "city_id", postings),
-        "silver_job_benefits": silver_bridge(bronze["job_benefits"], "benefit_id", postings),
+        "silver_job_timelife": lambda: silver_job_timelife(bronze["job_timelife"], postings()),
+        "silver_job_skills": lambda: silver_bridge(bronze["job_skills"], "skill_id", postings()),
+        "silver_job_cities": lambda: silver_bridge(bronze["job_cities"], "city_id", postings()),
+        "silver_job_benefits": lambda: silver_bridge(bronze["job_benefits"], "benefit_id", postings()),
     }
+
+
+def build_silver(bronze, cfg: WarehouseConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+    """All twelve silver tables from bronze histories keyed by extract name."""
+    return {name: build() for name, build in silver_builders(bronze, cfg).items()}
