@@ -324,3 +324,67 @@ def incremental_silver_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     d = inputs["search_pages"].agg(F.max("load_date")).first()[0]
     rebuild_before(spark, wh, d)
     return merge_day(spark, wh, d)
+
+
+# -- streaming ---------------------------------------------------------------------------
+def streaming_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the saved pages into bronze; returns per-date row counts of the ten
+    extracts that need no city ids."""
+    from hiringlake.streaming.ingest import bronze_counts, run_ingest_stream
+
+    inputs = read_inputs(spark, source_dir)
+    wh = _warehouse(spark)
+    run_ingest_stream(spark, f"{source_dir.rstrip('/')}/search_pages.parquet", inputs["group_feed"], wh)
+    return bronze_counts(wh)
+
+
+def streaming_monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly posting counts kept current while the pages stream in."""
+    from hiringlake.streaming.monthly_kpis import run_monthly_kpis_stream
+
+    inputs = read_inputs(spark, source_dir)
+    return run_monthly_kpis_stream(spark, f"{source_dir.rstrip('/')}/search_pages.parquet",
+                                   inputs["group_feed"], _warehouse(spark))
+
+
+# -- models ---------------------------------------------------------------------------------
+def job_level_text_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train a seniority classifier on the training table's text; predict held-out rows.
+
+    The fitted pipeline and its held-out accuracy are stored in the warehouse.
+    """
+    from hiringlake.plans import models
+
+    training = marts.ml_training_dataset(spark, _layers(spark, source_dir).gold)
+    wh = _warehouse(spark)
+    wh.replace(training, "ml", "training")
+    training = wh.read("ml", "training")
+    model = models.fit_job_level(training)
+    model.write().overwrite().save(wh.path("models", "job_level"))
+    _, held_out = models.split(training)
+    predictions = models.predict_job_level(model, held_out)
+    wh.replace(predictions, "ml", "job_level_predictions")
+    predictions = wh.read("ml", "job_level_predictions")
+    wh.replace(models.accuracy(predictions), "ml", "job_level_accuracy")
+    return predictions
+
+
+def salary_text_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit conditional median salaries by level, function group and industry; predict
+    held-out rows. The model table and its errors against the median baseline are stored."""
+    from hiringlake.plans import models
+
+    gold = _layers(spark, source_dir).gold
+    training = marts.ml_training_dataset(spark, gold).join(
+        gold["fct_job_postings"].select("job_id", "salary_max"), "job_id").where(F.col("salary_max").isNotNull())
+    wh = _warehouse(spark)
+    wh.replace(training, "ml", "salary_training")
+    training = wh.read("ml", "salary_training")
+    learn, held_out = models.split(training)
+    model = models.fit_salary_medians(learn)
+    wh.replace(model, "models", "salary_medians")
+    predictions = models.predict_salary(wh.read("models", "salary_medians"), held_out)
+    wh.replace(predictions, "ml", "salary_predictions")
+    predictions = wh.read("ml", "salary_predictions")
+    wh.replace(models.mean_absolute_errors(predictions, learn), "ml", "salary_errors")
+    return predictions
