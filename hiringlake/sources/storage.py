@@ -99,7 +99,8 @@ class Warehouse:
 
     def write_csv(self, df: DataFrame, *parts: str, partition: str | None = None) -> None:
         """Headered UTF-8 CSV; quotes, commas and line breaks inside values survive."""
-        w = df.write.mode("overwrite").option("header", True).option("escape", '"').option("encoding", "UTF-8")
+        w = (df.write.mode("overwrite").option("header", True).option("escape", '"').option("encoding", "UTF-8")
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
         if partition:
             w = w.option("partitionOverwriteMode", "dynamic").partitionBy(partition)
         w.csv(self.path(*parts))
@@ -114,4 +115,5 @@ class Warehouse:
             raise FileNotFoundError(f"required extract missing: {path}")
         return (self.spark.read.schema(schema).option("header", True).option("multiLine", True)
                 .option("escape", '"').option("encoding", "UTF-8").option("enforceSchema", False)
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                 .csv(path))
