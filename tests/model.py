@@ -257,3 +257,56 @@ def silver_postings(ext: dict[str, set], rate=25000.0, limit=1_000_000.0) -> dic
         out[jid] = (title, normalize_text(desc), normalize_text(req), hi, lo, cur,
                     int(m.group(1)) if m else None, url, d, fid, gid, iid)
     return out
+
+
+def latest(rows, key_len=1):
+    """Newest row (by load_date, the first field) per key (the next key_len fields)."""
+    out = {}
+    for r in rows:
+        k = r[1:1 + key_len]
+        if k not in out or out[k][0] < r[0]:
+            out[k] = r
+    return out
+
+
+def silver(folder: str) -> dict[str, dict]:
+    ext = extracts(folder)
+    postings = silver_postings(ext)
+    out = {"postings": postings}
+    for name in ["companies", "cities", "skills", "industries", "job_functions", "group_job_functions"]:
+        out[name] = {k[0]: (r[2], r[0]) for k, r in latest(ext[name]).items()}
+    out["skills"] = {k: (normalize_text(v[0]), v[1]) for k, v in out["skills"].items()}
+    out["benefits"] = {k[0]: (r[2], normalize_text(r[3]), r[0]) for k, r in latest(ext["benefits"]).items()}
+
+    def from_key(k):
+        try:
+            return dt.datetime.strptime(str(k), "%Y%m%d").date() if k is not None else None
+        except ValueError:
+            return None
+
+    out["timelife"] = {k[0]: (from_key(r[2]), from_key(r[4]), r[0]) for k, r in latest(ext["job_timelife"]).items()
+                       if k[0] in postings}
+    for name, src in [("job_skills", "job_skills"), ("job_cities", "job_cities"), ("job_benefits", "job_benefits")]:
+        out[name] = {(r[1], r[2]) for r in ext[src] if r[1] in postings}
+    return out
+
+
+def level(title, rules):
+    t = (title or "").lower()
+    for name, phrases in rules:
+        if any(p in t for p in phrases):
+            return name
+    return "Staff"
+
+
+def fact(sv, start=dt.date(2025, 1, 1), end=dt.date(2027, 12, 31)):
+    out = {}
+    for jid, p in sv["postings"].items():
+        posted, expiry, _ = sv["timelife"].get(jid, (None, None, None))
+        key = int(posted.strftime("%Y%m%d")) if posted and start <= posted < end else None
+        life = (expiry - posted).days if posted and expiry else None
+        out[jid] = {"company_id": p[6], "posted_date_key": key, "job_function_id": p[9],
+                    "group_job_function_id": p[10], "industry_id": p[11],
+                    "salary_max": p[3] if p[3] >= 250 else None, "salary_min": p[4] if p[4] >= 250 else None,
+                    "job_lifespan_days": life if life is not None and life <= 90 else None}
+    return out
