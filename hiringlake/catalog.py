@@ -212,7 +212,7 @@ def posting_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_posting_churn(spark: SparkSession, source_dir: str) -> DataFrame:
-    return insights.daily_posting_churn(_layers(spark, source_dir).extract("job_postings"))
+    return insights.daily_posting_churn(_layers(spark, source_dir).extract("job_postings_core"))
 
 
 def repost_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -225,7 +225,7 @@ def company_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def salary_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = _layers(spark, source_dir)
-    return insights.salary_anomalies(lay.silver, lay.extract("job_postings"))
+    return insights.salary_anomalies(lay.silver, lay.extract("job_postings_core"))
 
 
 def salary_quantiles_by_industry(spark: SparkSession, source_dir: str) -> DataFrame:

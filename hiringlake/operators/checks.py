@@ -26,6 +26,19 @@ def null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.agg(F.count_if(any_null).alias("null_keys"))
 
 
+def key_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row: duplicate_keys (distinct non-NULL keys seen more than once) and
+    null_keys (rows with a NULL key column), from a single grouped pass."""
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_null", any_null)
+    return groups.agg(
+        F.count_if(~F.col("_null") & (F.col("_n") > 1)).cast("bigint").alias("duplicate_keys"),
+        F.coalesce(F.sum(F.when(F.col("_null"), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_keys"),
+    )
+
+
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows with a non-NULL value and no equal parent key (a left anti join)."""
     values = child.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull())

@@ -235,21 +235,26 @@ POSTING_TEXT_COLUMNS = ["title", "job_description", "job_requirement", "salary_m
                         "salary_currency", "company_id", "job_url"]
 
 
-def extract_postings(s: DataFrame) -> DataFrame:
+def extract_postings(s: DataFrame, include_text: bool = True) -> DataFrame:
     """Per load date and job: the last counting sighting, markup stripped.
 
-    Markup is stripped after the last-wins aggregate, so only surviving rows pay for it.
+    Markup is stripped after the last-wins aggregate, so only surviving rows pay for
+    it. With ``include_text=False`` the description and requirement are left out;
+    the other columns are identical, and the long texts never enter the aggregate
+    (Spark cannot prune fields of the picked struct), which is what reports that
+    need no text use.
     """
+    text = ["job_description", "job_requirement"] if include_text else []
+    carried = [c for c in POSTING_TEXT_COLUMNS if include_text or c not in ("job_description", "job_requirement")]
     rows = posting_ids(s).where(F.col("reject_reason").isNull()).select(
         "load_date", "page_seq", "hit_pos", F.col("job_id_int").alias("job_id"),
-        *POSTING_TEXT_COLUMNS, "job_function_id", "group_job_function_id", "industry_id",
+        *carried, "job_function_id", "group_job_function_id", "industry_id",
     )
     last = last_per_key(rows, ["load_date", "job_id"], SIGHTING_ORDER,
-                        POSTING_TEXT_COLUMNS + ["job_function_id", "group_job_function_id", "industry_id"])
+                        carried + ["job_function_id", "group_job_function_id", "industry_id"])
+    stripped = [strip_markup(c).alias(c) for c in text]
     return last.select(
-        "load_date", "job_id", "title",
-        strip_markup("job_description").alias("job_description"),
-        strip_markup("job_requirement").alias("job_requirement"),
+        "load_date", "job_id", "title", *stripped,
         "salary_max", "salary_min", "salary_currency", "company_id", "job_url",
         "job_function_id", "group_job_function_id", "industry_id",
     )

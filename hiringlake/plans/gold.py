@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hiringlake.config import DEFAULT_CONFIG, WarehouseConfig, whole_word_rules
 from hiringlake.functions.dates import to_date_key
 from hiringlake.functions.seniority import job_level
+from hiringlake.plans.silver import current_postings
 
 # A calendar of this many days or fewer is broadcast to every join that needs it.
 CALENDAR_BROADCAST_LIMIT_DAYS = 200_000
@@ -139,11 +140,14 @@ GOLD_REFERENCES = [
 
 def gold_builders(spark: SparkSession, silver, cfg: WarehouseConfig = DEFAULT_CONFIG) -> dict:
     """Builders of the thirteen gold tables; ``silver`` may be a lazy mapping."""
+    def core() -> DataFrame:
+        return current_postings(silver)
+
     builders = {
         "dim_date": lambda: dim_date(spark, cfg),
         "dim_job": lambda: dim_job(silver["silver_job_postings"], cfg),
-        "fct_job_postings": lambda: fct_job_postings(silver["silver_job_postings"], silver["silver_job_timelife"],
-                                                     cfg),
+        "fct_job_postings": lambda: fct_job_postings(core(), silver["silver_job_timelife"], cfg),
+        "job_levels": lambda: job_levels(core(), cfg),
     }
     builders.update({g: (lambda s=s: silver[s]) for g, s in GOLD_LOOKUPS.items()})
     builders.update({g: (lambda s=s: silver[s]) for g, s in GOLD_BRIDGES.items()})
@@ -152,4 +156,5 @@ def gold_builders(spark: SparkSession, silver, cfg: WarehouseConfig = DEFAULT_CO
 
 def build_gold(spark: SparkSession, silver, cfg: WarehouseConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
     """All thirteen gold tables from the silver tables."""
-    return {name: build() for name, build in gold_builders(spark, silver, cfg).items()}
+    builders = gold_builders(spark, silver, cfg)
+    return {name: build() for name, build in builders.items() if name != "job_levels"}

@@ -16,7 +16,7 @@ from hiringlake.functions.text import normalize_text
 from hiringlake.operators.ranking import top_n_per_group
 from hiringlake.plans.gold import calendar, dim_date
 from hiringlake.plans.marts import MONTH, _distinct_job_kpis, job_levels_of
-from hiringlake.plans.silver import silver_job_postings
+from hiringlake.plans.silver import current_postings, silver_job_postings
 
 
 def active_postings_daily(spark: SparkSession, silver: dict[str, DataFrame],
@@ -201,7 +201,7 @@ def daily_posting_churn(postings_history: DataFrame) -> DataFrame:
 
 def repost_candidates(silver: dict[str, DataFrame]) -> DataFrame:
     """Groups of current postings of one company sharing a normalized title."""
-    p = silver["silver_job_postings"].where(F.col("company_id").isNotNull()) \
+    p = current_postings(silver).where(F.col("company_id").isNotNull()) \
         .select("job_id", "company_id", normalize_text("title").alias("norm_title")) \
         .where(F.col("norm_title") != "")
     dated = p.join(silver["silver_job_timelife"].select("job_id", "posted_date"), "job_id", "left")
@@ -229,8 +229,8 @@ def company_name_variants(companies_history: DataFrame) -> DataFrame:
 def salary_anomalies(silver: dict[str, DataFrame], postings_history: DataFrame,
                      cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     """Current postings whose cleaned salary looks wrong, one row per reason."""
-    p = silver["silver_job_postings"].select("job_id", "salary_min", "salary_max", "salary_currency",
-                                             "last_updated_date")
+    p = current_postings(silver).select("job_id", "salary_min", "salary_max", "salary_currency",
+                                                  "last_updated_date")
     src = postings_history.select(
         "job_id", F.col("load_date").alias("last_updated_date"),
         ((salary_amount("salary_max") > cfg.salary_repair_limit) & ~is_vnd("salary_currency")).alias("_repaired"))

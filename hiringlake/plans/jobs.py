@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hiringlake.config import DEFAULT_CONFIG, WarehouseConfig
-from hiringlake.operators.checks import duplicate_keys, null_keys, orphan_summary
+from hiringlake.operators.checks import duplicate_keys, key_report, null_keys, orphan_summary
 from hiringlake.plans import extracts as ex
 from hiringlake.plans.gold import GOLD_DIMENSION_KEYS, GOLD_REFERENCES, build_gold
 from hiringlake.plans.marts import PUBLISHED_MARTS
@@ -142,11 +142,13 @@ def ingest(spark: SparkSession, inputs: dict[str, DataFrame], wh: Warehouse, upt
     counts = []
     for name in EXTRACT_COLUMNS:
         df = extracts[name].select("load_date", *EXTRACT_COLUMNS[name])
-        wh.write_csv(df, "extracts", name, partition="load_date")
         if name not in ex.NOT_IN_BRONZE:
+            # Computed once: bronze is written, and the day's CSV extract is copied from it.
             wh.write_bronze(name, df)
-            stored = wh.bronze(name).where(F.col("load_date").isin(todo))
+            stored = wh.bronze(name).where(F.col("load_date").isin(todo)).select("load_date", *EXTRACT_COLUMNS[name])
+            wh.write_csv(stored, "extracts", name, partition="load_date")
         else:
+            wh.write_csv(df, "extracts", name, partition="load_date")
             stored = wh.spark.read.option("header", True).csv(wh.path("extracts", name)) \
                 .where(F.col("load_date").isin([d.isoformat() for d in todo])) \
                 .withColumn("load_date", F.col("load_date").cast("date"))
@@ -209,11 +211,8 @@ def primary_key_report(spark: SparkSession, tables: dict[str, DataFrame | None])
                                               F.lit(None).cast("bigint").alias("duplicate_keys"),
                                               F.lit(None).cast("bigint").alias("null_keys")))
             continue
-        dup = duplicate_keys(df, keys)
-        nul = null_keys(df, keys)
-        rows.append(dup.crossJoin(nul).select(*label, F.lit(True).alias("present"),
-                                              F.col("duplicate_keys").cast("bigint"),
-                                              F.col("null_keys").cast("bigint")))
+        rows.append(key_report(df, keys).select(*label, F.lit(True).alias("present"),
+                                                "duplicate_keys", "null_keys"))
     return _union(rows)
 
 
@@ -247,8 +246,6 @@ def silver_rebuild(spark: SparkSession, wh: Warehouse, cfg: WarehouseConfig = DE
     wh.replace(pk, "silver_checks", "primary_keys")
     wh.replace(fk, "silver_checks", "foreign_keys")
     pk, fk = wh.read("silver_checks", "primary_keys"), wh.read("silver_checks", "foreign_keys")
-    counts = _union([stored[n].select(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-                     .groupBy("table_name").agg(F.sum("row_count").alias("row_count")) for n in SILVER_KEYS])
     counts = _union([stored[n].agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(n).alias("table_name"), "row_count") for n in SILVER_KEYS])
     fk_sum = fk.groupBy("table_name").agg(F.sum("orphan_rows").alias("fk_violations"))

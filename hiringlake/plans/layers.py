@@ -124,6 +124,7 @@ class Layers:
         builders = {name: (lambda fn=fn: fn(s)) for name, fn in ex.EXTRACTS_WITHOUT_CITIES.items()}
         for name in ("cities", "job_cities"):
             builders[name] = (lambda name=name: self._city_extract_map[name])
+        builders["job_postings_core"] = lambda: ex.extract_postings(s, include_text=False)
         return LazyTables(builders)
 
     @cached_property

@@ -83,6 +83,8 @@ def kpis_by_dimension(spark: SparkSession, gold: dict[str, DataFrame], dimension
 
 def job_levels_of(gold: dict[str, DataFrame]) -> DataFrame:
     """(job_id, job_level) from dim_job, without its long text columns."""
+    if "job_levels" in gold:
+        return gold["job_levels"]
     return gold["dim_job"].select("job_id", "job_level")
 
 

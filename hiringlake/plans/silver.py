@@ -73,8 +73,8 @@ POSTING_COLUMNS = ["job_id", "title", "job_description", "job_requirement", "sal
 
 def latest_postings(postings: DataFrame) -> DataFrame:
     """The extract_postings row of the greatest load date per job, still as text."""
-    text_cols = ["title", "job_description", "job_requirement", "salary_max", "salary_min",
-                 "salary_currency", "company_id", "job_url"]
+    text_cols = [c for c in ["title", "job_description", "job_requirement", "salary_max", "salary_min",
+                             "salary_currency", "company_id", "job_url"] if c in postings.columns]
     rows = postings.select(
         as_id("job_id").alias("job_id"), "load_date", *text_cols,
         as_id("job_function_id").alias("job_function_id"),
@@ -85,12 +85,15 @@ def latest_postings(postings: DataFrame) -> DataFrame:
 
 
 def cleanse_postings(latest: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Normalized text, integer company id and salaries in USD for latest posting rows."""
+    """Normalized text, integer company id and salaries in USD for latest posting rows.
+
+    Rows without the description and requirement (the narrow path) give the same
+    table without those two columns.
+    """
     hi, lo, cur = usd_salaries(F.col("salary_max"), F.col("salary_min"), F.col("salary_currency"), cfg)
+    texts = [normalize_text(c).alias(c) for c in ("job_description", "job_requirement") if c in latest.columns]
     return latest.select(
-        "job_id", "title",
-        normalize_text("job_description").alias("job_description"),
-        normalize_text("job_requirement").alias("job_requirement"),
+        "job_id", "title", *texts,
         hi.alias("salary_max"), lo.alias("salary_min"), cur.alias("salary_currency"),
         integral_value(F.col("company_id")).alias("company_id"),
         "job_url", F.col("load_date").alias("last_updated_date"),
@@ -166,8 +169,11 @@ def silver_builders(bronze, cfg: WarehouseConfig = DEFAULT_CONFIG) -> dict:
     built: dict[str, DataFrame] = {}
 
     def postings() -> DataFrame:
+        """Current postings without their long texts: enough for keys and semi joins."""
         if "p" not in built:
-            built["p"] = silver_job_postings(bronze["job_postings"], cfg)
+            core = bronze["job_postings_core"] if "job_postings_core" in bronze else \
+                bronze["job_postings"].drop("job_description", "job_requirement")
+            built["p"] = silver_job_postings(core, cfg)
         return built["p"]
 
     return {
@@ -178,7 +184,8 @@ def silver_builders(bronze, cfg: WarehouseConfig = DEFAULT_CONFIG) -> dict:
         "silver_industries": lambda: silver_industries(bronze["industries"]),
         "silver_job_functions": lambda: silver_job_functions(bronze["job_functions"]),
         "silver_group_job_functions": lambda: silver_group_job_functions(bronze["group_job_functions"]),
-        "silver_job_postings": postings,
+        "silver_job_postings": lambda: silver_job_postings(bronze["job_postings"], cfg),
+        "silver_job_postings_core": postings,
         "silver_job_timelife": lambda: silver_job_timelife(bronze["job_timelife"], postings()),
         "silver_job_skills": lambda: silver_bridge(bronze["job_skills"], "skill_id", postings()),
         "silver_job_cities": lambda: silver_bridge(bronze["job_cities"], "city_id", postings()),
@@ -186,6 +193,14 @@ def silver_builders(bronze, cfg: WarehouseConfig = DEFAULT_CONFIG) -> dict:
     }
 
 
+def current_postings(silver) -> DataFrame:
+    """Current postings for work that needs no description or requirement text."""
+    if "silver_job_postings_core" in silver:
+        return silver["silver_job_postings_core"]
+    return silver["silver_job_postings"]
+
+
 def build_silver(bronze, cfg: WarehouseConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
     """All twelve silver tables from bronze histories keyed by extract name."""
-    return {name: build() for name, build in silver_builders(bronze, cfg).items()}
+    builders = silver_builders(bronze, cfg)
+    return {name: builders[name]() for name in SILVER_KEYS}

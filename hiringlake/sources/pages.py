@@ -48,17 +48,20 @@ RESPONSE = T.StructType([T.StructField("data", T.ArrayType(POSTING))])
 # Response envelope probe: data kept as raw text to tell an array from anything else.
 _ENVELOPE = T.StructType([T.StructField("data", _S)])
 
-# A JSON string token (unrolled, possessive, so long texts need no regex stack), or
-# a number token with a fraction or exponent. Outside strings, digits only occur in
-# numbers. Integers need no rewrite: the JSON reader keeps their text as written.
-_TOKEN = r'(?=[-0-9"])(?:("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9]++[.eE][0-9.eE+-]*+))'
+# One pass over the body. A JSON string token is matched whole (unrolled and
+# possessive, so long texts need no regex stack) and written back unchanged. A
+# number with a fraction or exponent is written back wrapped in quotes; the quote
+# character comes from group 3, which captures the next '"' ahead in a zero-width
+# lookahead, because a replacement cannot insert text conditionally. Outside
+# strings, digits only occur in numbers. Integers need no rewrite: the JSON reader
+# keeps their text as written. A float with no string after it anywhere in the
+# body keeps the reader's rendering.
+_TOKEN = r'(?=[-0-9"])(?:("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9]++[.eE][0-9.eE+-]*+)(?=[^"]*+(")))'
 
 
 def quote_json_numbers(body: Column) -> Column:
     """Rewrite every non-integer JSON number as a JSON string holding its literal text."""
-    marked = F.regexp_replace(body, _TOKEN, "$1\u0001$2\u0002")
-    unmarked = F.regexp_replace(marked, "\u0001\u0002", "")
-    return F.translate(unmarked, "\u0001\u0002", '""')
+    return F.regexp_replace(body, _TOKEN, "$1$3$2$3")
 
 
 def is_data_array(body: Column) -> Column:
@@ -67,6 +70,25 @@ def is_data_array(body: Column) -> Column:
     return F.coalesce(F.ltrim(env["data"]).startswith("["), F.lit(False))
 
 
+# The same rule in SQL over a ``group_feed`` view (DuckDB dialect), used to check the job.
+FUNCTION_GROUPS_SQL = r"""
+WITH ids AS (
+  SELECT element_no,
+         attributes.groupJobFunctionName AS group_name,
+         regexp_extract(trim(attributes.groupJobFunctionId), '^([+-]?[0-9]+)(\.0*)?$', 1) AS digits
+  FROM group_feed
+),
+usable AS (
+  SELECT CAST(digits AS BIGINT) AS group_id, group_name, element_no
+  FROM ids
+  WHERE digits <> '' AND CAST(digits AS BIGINT) <> 0
+)
+SELECT group_id, arg_min(group_name, element_no) AS group_name, min(element_no) AS crawl_order
+FROM usable
+GROUP BY group_id
+"""
+
+
 def read_function_groups(group_feed: DataFrame) -> DataFrame:
     """One row per usable group id of the crawl list: group_id, group_name, crawl_order.
 
@@ -102,10 +124,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         "load_date", "page_seq", "group_id",
         F.from_json(quote_json_numbers(F.col("body")), RESPONSE)["data"].alias("data"),
     )
-    return parsed.select(
+    # The outer form keeps the optimizer from inferring a size(from_json(...)) filter
+    # and pushing it below the repartition, which would parse every body twice.
+    exploded = parsed.select(
         "load_date", "page_seq", "group_id",
-        F.posexplode("data").alias("hit_pos", "p"),
+        F.posexplode_outer("data").alias("hit_pos", "p"),
     )
+    return exploded.where(F.col("hit_pos").isNotNull())
 
 
 def sightings(pages: DataFrame, groups: DataFrame) -> DataFrame:
