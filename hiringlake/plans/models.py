@@ -73,45 +73,75 @@ def accuracy(predictions: DataFrame) -> DataFrame:
                            F.avg((F.col("predicted_level") == F.col("job_level")).cast("double")).alias("accuracy"))
 
 
-# Salary model: conditional medians, from the most to the least specific group.
-SALARY_GROUPS = [
+# Salary model: conditional medians. Candidate groupings, most specific first;
+# the plain median (no grouping) is always a candidate.
+SALARY_CANDIDATES = [
     ["job_level", "group_job_function_name", "industry_name"],
     ["job_level", "group_job_function_name"],
+    ["job_level", "industry_name"],
+    ["group_job_function_name"],
+    ["industry_name"],
     ["job_level"],
     [],
 ]
 
 
-def fit_salary_medians(learn: DataFrame, min_rows: int = 5, accuracy: int = 10000) -> DataFrame:
-    """Median salary_max per group at each level of ``SALARY_GROUPS`` (groups of at
-    least ``min_rows`` rows), as one table: (level, key, median, rows)."""
-    tables = []
-    for level, cols in enumerate(SALARY_GROUPS):
-        key = F.to_json(F.struct(*[F.col(c) for c in cols])) if cols else F.lit("{}")
-        t = learn.groupBy(key.alias("key")).agg(
-            F.percentile_approx("salary_max", 0.5, accuracy).alias("median"), F.count(F.lit(1)).alias("rows"))
-        tables.append(t.where(F.col("rows") >= (min_rows if cols else 1)).withColumn("level", F.lit(level)))
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out.select("level", "key", "median", "rows")
+def _key(cols: list[str]):
+    return F.to_json(F.struct(*[F.col(c) for c in cols])) if cols else F.lit("{}")
+
+
+def group_medians(learn: DataFrame, cols: list[str], min_rows: int, accuracy: int = 10000) -> DataFrame:
+    """(key, median, rows) per group of at least ``min_rows`` learning rows."""
+    t = learn.groupBy(_key(cols).alias("key")).agg(
+        F.percentile_approx("salary_max", 0.5, accuracy).alias("median"), F.count(F.lit(1)).alias("rows"))
+    return t.where(F.col("rows") >= (min_rows if cols else 1))
+
+
+def fit_salary_medians(learn: DataFrame, min_rows: int = 20) -> DataFrame:
+    """Choose the grouping whose medians predict a validation quarter of the learning
+    rows best, then fit it on all learning rows.
+
+    The model is one table (level, key, median, rows): level 0 holds the chosen
+    grouping's medians and level 1 the plain median, used where a group is too
+    small or unseen. Each candidate is scored by grouped aggregates and a join
+    against its median table, which has one row per group.
+    """
+    valid_mask = F.pmod(F.xxhash64("job_id"), F.lit(4)) == 0
+    fit_part, valid_part = learn.where(~valid_mask), learn.where(valid_mask)
+    best, best_mae = [], None
+    for cols in SALARY_CANDIDATES:
+        model = _assemble(fit_part, cols, min_rows)
+        mae = predict_salary(model, valid_part).agg(
+            F.avg(F.abs(F.col("predicted_salary_max") - F.col("salary_max")))).first()[0]
+        if mae is not None and (best_mae is None or mae < best_mae - 1e-9):
+            best, best_mae = cols, mae
+    return _assemble(learn, best, min_rows)
+
+
+def _assemble(learn: DataFrame, cols: list[str], min_rows: int) -> DataFrame:
+    chosen = group_medians(learn, cols, min_rows).select(
+        F.lit(0).alias("level"), F.lit(",".join(cols)).alias("grouping"), "key", "median", "rows")
+    overall = group_medians(learn, [], 1).select(
+        F.lit(1).alias("level"), F.lit("").alias("grouping"), "key", "median", "rows")
+    return chosen.unionByName(overall)
 
 
 def predict_salary(model: DataFrame, rows: DataFrame) -> DataFrame:
-    """(job_id, salary_max, predicted_salary_max): the most specific group's median.
+    """(job_id, salary_max, predicted_salary_max): the row's group median, else the
+    plain median.
 
-    The model table holds one row per group and level: bounded by the category
-    vocabulary, so it is broadcast.
+    The model table holds one row per group: bounded by the category vocabulary,
+    so it is broadcast.
     """
-    out = rows
-    pred = None
-    for level, cols in enumerate(SALARY_GROUPS):
-        key = F.to_json(F.struct(*[F.col(c) for c in cols])) if cols else F.lit("{}")
-        m = F.broadcast(model.where(F.col("level") == level).select(F.col("key").alias(f"_k{level}"),
-                                                                     F.col("median").alias(f"_m{level}")))
-        out = out.withColumn(f"_k{level}", key).join(m, f"_k{level}", "left")
-        pred = F.col(f"_m{level}") if pred is None else F.coalesce(pred, F.col(f"_m{level}"))
-    return out.select("job_id", "salary_max", pred.cast("double").alias("predicted_salary_max"))
+    grouping = model.where(F.col("level") == 0).select("grouping").limit(1).collect()
+    cols = [c for c in (grouping[0][0] if grouping else "").split(",") if c]
+    groups = F.broadcast(model.where(F.col("level") == 0).select(F.col("key").alias("_k"),
+                                                                  F.col("median").alias("_m0")))
+    overall = model.where(F.col("level") == 1).select("median").first()
+    fallback = F.lit(overall[0] if overall else None).cast("double")
+    keyed = rows.withColumn("_k", _key(cols)).join(groups, "_k", "left")
+    return keyed.select("job_id", "salary_max",
+                        F.coalesce(F.col("_m0"), fallback).cast("double").alias("predicted_salary_max"))
 
 
 def mean_absolute_errors(predictions: DataFrame, learn: DataFrame) -> DataFrame:
