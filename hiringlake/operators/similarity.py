@@ -47,8 +47,12 @@ def _collapse_copies(sh: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
 
 
 def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8,
-                         bands: int = 20, rows: int = 5, seed: int = 7) -> DataFrame:
-    """Pairs (a < b) of ids whose shingle sets have Jaccard >= threshold, with the value."""
+                         bands: int = 10, rows: int = 4, seed: int = 7) -> DataFrame:
+    """Pairs (a < b) of ids whose shingle sets have Jaccard >= threshold, with the value.
+
+    With 10 bands of 4 rows a pair at Jaccard 0.8 becomes a candidate with
+    probability 1 - (1 - 0.8^4)^10 > 0.99; every candidate is then verified exactly.
+    """
     sh = shingles(docs, id_col, text_col)
     members, rep_sh = _collapse_copies(sh, id_col)
     rng = random.Random(seed)
