@@ -5,9 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def drop_orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str] | str) -> DataFrame:
     """Keep child rows whose key exists in the parent (a left semi join)."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     return child.join(parent.select(*keys), keys, "left_semi")
+
+
+# Largest row count a side may have to be broadcast on the strength of a check.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else as it is.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap; above the
+    bound the join is left to the planner (a shuffle join, or a broadcast that
+    adaptive execution chooses from runtime sizes).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

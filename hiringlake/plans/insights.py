@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hiringlake.config import DEFAULT_CONFIG, WarehouseConfig
 from hiringlake.functions.salary import is_vnd, salary_amount
 from hiringlake.functions.text import normalize_text
+from hiringlake.operators.joins import bounded_broadcast
 from hiringlake.operators.ranking import top_n_per_group
 from hiringlake.plans.gold import calendar, dim_date
 from hiringlake.plans.marts import MONTH, _distinct_job_kpis, job_levels_of
@@ -56,6 +57,7 @@ def rolling_weekly_postings(spark: SparkSession, gold: dict[str, DataFrame],
     fact = gold["fct_job_postings"].select("job_id", "posted_date_key")
     per_day = fact.join(cal, fact["posted_date_key"] == cal["date_key"]) \
         .groupBy("full_date").agg(F.count("job_id").alias("posted"))
+    # A global aggregate: exactly one row, safe to broadcast.
     span = per_day.agg(F.min("full_date").alias("lo"), F.max("full_date").alias("hi"))
     days = cal.join(F.broadcast(span), (cal["full_date"] >= span["lo"]) & (cal["full_date"] <= span["hi"])) \
         .select("full_date")
@@ -180,7 +182,7 @@ def daily_posting_churn(postings_history: DataFrame) -> DataFrame:
     dates = seen.select("load_date").distinct()
     # One row per load date: a bounded table, numbered in order.
     idx = dates.select("load_date", F.row_number().over(Window.orderBy("load_date")).alias("i"))
-    s = seen.join(F.broadcast(idx), "load_date")
+    s = seen.join(bounded_broadcast(idx), "load_date")
     by_job = Window.partitionBy("job_id").orderBy("i")
     marked = s.select("load_date", "i",
                       F.lag("i").over(by_job).isNull().alias("is_new"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiringlake.config import LEVEL_NAMES
+from hiringlake.operators.joins import bounded_broadcast
 
 HOLDOUT = F.col("job_id") % 5 == 0
 
@@ -130,13 +131,13 @@ def predict_salary(model: DataFrame, rows: DataFrame) -> DataFrame:
     """(job_id, salary_max, predicted_salary_max): the row's group median, else the
     plain median.
 
-    The model table holds one row per group: bounded by the category vocabulary,
-    so it is broadcast.
+    The model table holds one row per group of the category vocabulary; it is
+    broadcast after a size check.
     """
     grouping = model.where(F.col("level") == 0).select("grouping").limit(1).collect()
     cols = [c for c in (grouping[0][0] if grouping else "").split(",") if c]
-    groups = F.broadcast(model.where(F.col("level") == 0).select(F.col("key").alias("_k"),
-                                                                  F.col("median").alias("_m0")))
+    groups = bounded_broadcast(model.where(F.col("level") == 0).select(F.col("key").alias("_k"),
+                                                                        F.col("median").alias("_m0")))
     overall = model.where(F.col("level") == 1).select("median").first()
     fallback = F.lit(overall[0] if overall else None).cast("double")
     keyed = rows.withColumn("_k", _key(cols)).join(groups, "_k", "left")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hiringlake.functions.ids import integral_value
+from hiringlake.operators.joins import bounded_broadcast
 from hiringlake.functions.text import unicode_trim
 
 _S = T.StringType()
@@ -136,11 +137,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 def sightings(pages: DataFrame, groups: DataFrame) -> DataFrame:
     """Posting sightings with snake-case columns and the requested group's name.
 
-    The group list is a fixed vocabulary (one row per function group), so the
-    planner broadcasts it; the join never shuffles the sightings.
+    The group list is one row per function group; after a size check it is
+    broadcast, so the join never shuffles the sightings.
     """
     hits = parse_pages(pages)
-    named = hits.join(F.broadcast(groups.select("group_id", "group_name")), "group_id", "left")
+    named = hits.join(bounded_broadcast(groups.select("group_id", "group_name")), "group_id", "left")
     p = F.col("p")
     return named.select(
         "load_date", "page_seq", "group_id", "group_name", F.col("hit_pos").cast("int").alias("hit_pos"),
