@@ -15,6 +15,8 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiringlake.sources.storage import ensure_checkpoint_dir
+
 _PRIME = 2147483647  # 2^31 - 1
 
 
@@ -53,7 +55,11 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
     With 10 bands of 4 rows a pair at Jaccard 0.8 becomes a candidate with
     probability 1 - (1 - 0.8^4)^10 > 0.99; every candidate is then verified exactly.
     """
-    sh = shingles(docs, id_col, text_col)
+    # The shingle set feeds the copy check, the signatures and the exact check;
+    # checkpointing it (in the session's checkpoint folder) computes it once and
+    # cuts the lineage back to the texts.
+    ensure_checkpoint_dir(docs.sparkSession)
+    sh = shingles(docs, id_col, text_col).checkpoint()
     members, rep_sh = _collapse_copies(sh, id_col)
     rng = random.Random(seed)
     coeffs = [(rng.randrange(1, _PRIME), rng.randrange(0, _PRIME)) for _ in range(bands * rows)]
