@@ -86,7 +86,7 @@ def ingest_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def city_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Board location ids seen with more than one city name."""
-    return insights.city_name_conflicts(ex.location_elements(_layers(spark, source_dir).sightings))
+    return insights.city_name_conflicts(ex.location_elements(_layers(spark, source_dir).distinct_sightings))
 
 
 # -- silver ----------------------------------------------------------------------------
@@ -240,6 +240,10 @@ def skill_demand_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.skill_demand_trend(spark, _layers(spark, source_dir).gold)
 
 
+def city_demand_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.city_demand_trend(spark, _layers(spark, source_dir).gold)
+
+
 def near_duplicate_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of current postings whose descriptions are nearly the same text."""
     postings = _layers(spark, source_dir).silver["silver_job_postings"]

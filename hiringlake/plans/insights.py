@@ -312,25 +312,40 @@ def _exact_when_small(rows: DataFrame, value: str, estimates: DataFrame) -> Data
         .otherwise(F.col("est")).alias("n"))
 
 
-def skill_demand_trend(spark: SparkSession, gold: dict[str, DataFrame],
-                       cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Postings per skill name and month with the change from the calendar month before."""
+def demand_trend(spark: SparkSession, gold: dict[str, DataFrame], bridge: str, dimension: str, key: str,
+                 name: str, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Postings per ``name`` and posted month, with the change from the calendar month
+    before (0 postings there when absent). Months without postings give no row."""
     cal = calendar(spark, cfg).select("date_key", *MONTH)
     fact = gold["fct_job_postings"].select("job_id", "posted_date_key")
     rows = fact.join(cal, fact["posted_date_key"] == cal["date_key"]) \
-        .join(gold["fct_job_skills"].select("job_id", "skill_id"), "job_id") \
-        .join(gold["dim_skills"].select("skill_id", "skill_name"), "skill_id")
-    counts = _distinct_job_kpis(rows, ["skill_name", *MONTH], with_averages=False) \
+        .join(gold[bridge].select("job_id", key), "job_id") \
+        .join(gold[dimension].select(key, name), key)
+    counts = _distinct_job_kpis(rows, [name, *MONTH], with_averages=False) \
         .withColumn("_m", F.col("calendar_year") * 12 + F.col("month_number") - 1)
-    prev = counts.select("skill_name", (F.col("_m") + 1).alias("_m"),
+    prev = counts.select(F.col(name).alias("_prev_name"), (F.col("_m") + 1).alias("_prev_m"),
                          F.col("job_postings_count").alias("prev_postings"))
-    joined = counts.join(prev, ["skill_name", "_m"], "left").fillna(0, ["prev_postings"])
+    # NULL names form their own series, as in the other name-grouped reports.
+    cond = F.col(name).eqNullSafe(F.col("_prev_name")) & (F.col("_m") == F.col("_prev_m"))
+    joined = counts.join(prev, cond, "left").fillna(0, ["prev_postings"])
     return joined.select(
-        "skill_name", *MONTH, F.col("job_postings_count").cast("bigint").alias("postings"),
+        name, *MONTH, F.col("job_postings_count").cast("bigint").alias("postings"),
         F.col("prev_postings").cast("bigint"),
         (F.col("job_postings_count") - F.col("prev_postings")).cast("bigint").alias("delta"))
 
 
+def skill_demand_trend(spark: SparkSession, gold: dict[str, DataFrame],
+                       cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Postings per skill name and month with the change from the calendar month before."""
+    return demand_trend(spark, gold, "fct_job_skills", "dim_skills", "skill_id", "skill_name", cfg)
+
+
+def city_demand_trend(spark: SparkSession, gold: dict[str, DataFrame],
+                      cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Postings per city name and month with the change from the calendar month before."""
+    return demand_trend(spark, gold, "fct_job_cities", "dim_cities", "city_id", "city_name", cfg)
+
+
 def city_name_conflicts(locations: DataFrame) -> DataFrame:
     """Board location ids that arrive with more than one trimmed city name."""
     per_name = locations.groupBy("api_city_id", "city_name").agg(F.count(F.lit(1)).alias("_n"))

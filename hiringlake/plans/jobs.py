@@ -359,8 +359,11 @@ def nightly_refresh(spark: SparkSession, inputs: dict[str, DataFrame], wh: Wareh
         upto = inputs["search_pages"].agg(F.max("load_date")).first()[0]
     results: list[tuple[str, str, int]] = []
     try:
-        ingested = ingest(spark, inputs, wh, upto=upto)
-        results.append(("ingest", "ok", _sum(ingested, "row_count")))
+        ingest(spark, inputs, wh, upto=upto)
+        # What ingest_backfill reports: every load date stored up to ``upto``, so a
+        # rerun that finds nothing new reports the same rows.
+        stored = wh.read("ingest_log").where(F.col("load_date") <= F.lit(upto))
+        results.append(("ingest", "ok", _sum(stored, "row_count")))
         ok = True
     except Exception:
         results.append(("ingest", "failed", 0))

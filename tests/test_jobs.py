@@ -128,3 +128,14 @@ def test_streaming_monthly_counts(spark, data_dir, inputs, tmp_path):
     got = run_monthly_kpis_stream(spark, f"{data_dir}/{SET}/search_pages.parquet", inputs["group_feed"], wh)
     expected = kpis_over_time(spark, Layers(spark, inputs=inputs).gold)
     assert table_rows(got) == table_rows(expected)
+
+
+def test_nightly_rerun_is_idempotent(spark, inputs, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "nightly"))
+    first = {r.stage: (r.status, r.rows_written) for r in jobs.nightly_refresh(spark, inputs, wh).collect()}
+    state = bronze_state(wh)
+    second = {r.stage: (r.status, r.rows_written) for r in jobs.nightly_refresh(spark, inputs, wh).collect()}
+    assert first == second and set(first) == {"ingest", "silver", "gold", "marts"}
+    assert bronze_state(wh) == state
+    if first["silver"][0] == "failed":
+        assert first["gold"] == ("skipped", 0) and first["marts"] == ("skipped", 0)

@@ -127,3 +127,21 @@ def test_active_postings_daily(spark, case):
     days = {d for d in set(live) | set(new) if start <= d < end and (live[d] or new[d])}
     got = {r[0]: (r[1], r[2]) for r in insights.active_postings_daily(spark, lay.silver).collect()}
     assert got == {d: (live[d], new[d]) for d in days}
+
+
+def test_city_demand_trend(spark, case):
+    lay, sv, fct = case
+    per = defaultdict(set)
+    for jid, cid in sv["job_cities"]:
+        k = fct[jid]["posted_date_key"] if jid in fct else None
+        if k is None or cid not in sv["cities"]:
+            continue
+        per[(sv["cities"][cid][0], k // 10000, k // 100 % 100)].add(jid)
+    counts = {key: len(v) for key, v in per.items()}
+
+    def prev(name, y, m):
+        y, m = (y - 1, 12) if m == 1 else (y, m - 1)
+        return counts.get((name, y, m), 0)
+
+    got = {(r[0], r[1], r[2]): (r[3], r[4], r[5]) for r in insights.city_demand_trend(spark, lay.gold).collect()}
+    assert got == {k: (n, prev(*k), n - prev(*k)) for k, n in counts.items()}

@@ -107,3 +107,23 @@ def test_models_meet_their_bar(spark, data_dir, which):
     learn, held = models.split(salary)
     errors = models.mean_absolute_errors(models.predict_salary(models.fit_salary_medians(learn), held), learn).first()
     assert errors.model_mae <= errors.median_mae
+
+
+def test_city_name_conflicts(spark, data_dir):
+    from hiringlake import catalog
+
+    folder = f"{data_dir}/odd"
+    names, counts = defaultdict(set), defaultdict(int)
+    for r in model.sightings(folder):
+        if model.integer_value(r["job_id"]) is None:
+            continue
+        for e in r["working_locations"] or []:
+            e = e or {}
+            aid = model.integer_value(e.get("workingLocationId"))
+            name = (e.get("cityName") or "").strip(model.WS)
+            if aid not in (None, 0) and name:
+                names[aid].add(name)
+                counts[aid] += 1
+    expected = {aid: (sorted(n), counts[aid]) for aid, n in names.items() if len(n) >= 2}
+    got = {r.api_city_id: (r.names, r.occurrences) for r in catalog.city_name_conflicts(spark, folder).collect()}
+    assert got == expected
