@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -141,24 +142,20 @@ def ingest(spark: SparkSession, inputs: dict[str, DataFrame], wh: Warehouse, upt
     extracts, new_rows = daily_extracts(s, register_start)
     counts = []
     for name in EXTRACT_COLUMNS:
-        df = extracts[name].select("load_date", *EXTRACT_COLUMNS[name])
+        # Laid out a few files per date, kept for the two writes and the count.
+        df = wh.date_layout(extracts[name].select("load_date", *EXTRACT_COLUMNS[name])) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
         if name not in ex.NOT_IN_BRONZE:
-            # Computed once: bronze is written, and the day's CSV extract is copied from it.
             wh.write_bronze(name, df)
-            stored = wh.bronze(name).where(F.col("load_date").isin(todo)).select("load_date", *EXTRACT_COLUMNS[name])
-            wh.write_csv(stored, "extracts", name, partition="load_date")
-        else:
-            wh.write_csv(df, "extracts", name, partition="load_date")
-            stored = wh.spark.read.option("header", True).csv(wh.path("extracts", name)) \
-                .where(F.col("load_date").isin([d.isoformat() for d in todo])) \
-                .withColumn("load_date", F.col("load_date").cast("date"))
-        counts.append(stored.groupBy("load_date").count().select(
-            "load_date", F.lit(name).alias("table_name"), F.col("count").alias("row_count"),
-            F.lit(name not in ex.NOT_IN_BRONZE).alias("in_bronze")))
+        wh.write_csv(df, "extracts", name, partition="load_date")
+        # One row per load date: a small result.
+        counts += [(r[0], name, r[1], name not in ex.NOT_IN_BRONZE)
+                   for r in df.groupBy("load_date").count().collect()]
+        df.unpersist()
     wh.replace_partitions(quarantine(day_pages, s), "load_date", "quarantine")
     if new_rows is not None:
         wh.replace_partitions(new_rows.where(F.col("first_seen").isin(todo)), "first_seen", "city_register")
-    summary = _union(counts)
+    summary = spark.createDataFrame(counts, INGEST_SCHEMA) if counts else spark.createDataFrame([], INGEST_SCHEMA)
     # Dates with no rows in a table still report it, with a zero count.
     grid = spark.createDataFrame([(d, n, n not in ex.NOT_IN_BRONZE) for d in todo for n in EXTRACT_COLUMNS],
                                  "load_date date, table_name string, in_bronze boolean")

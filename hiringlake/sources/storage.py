@@ -50,9 +50,11 @@ def as_text(df: DataFrame, keep: tuple[str, ...] = ("load_date",)) -> DataFrame:
 class Warehouse:
     """Paths and read/write helpers of one warehouse root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, files_per_date: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Files written per date partition (``spark.hiringlake.filesPerDate``, default 4).
+        self.files_per_date = files_per_date or int(spark.conf.get("spark.hiringlake.filesPerDate", "4"))
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -84,6 +86,16 @@ class Warehouse:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition).parquet(self.path(*parts)))
 
+    def date_layout(self, df: DataFrame) -> DataFrame:
+        """Rows of one load date spread over ``files_per_date`` hash buckets.
+
+        A date-partitioned write then makes at most that many files per date,
+        instead of one per task and date, and a large date still spreads over
+        several tasks.
+        """
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(self.files_per_date))
+        return df.repartition(F.col("load_date"), bucket)
+
     # -- layers ----------------------------------------------------------------
     def bronze(self, table: str) -> DataFrame | None:
         return self.read_or_none("bronze", table)

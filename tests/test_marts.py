@@ -145,3 +145,93 @@ def test_city_demand_trend(spark, case):
 
     got = {(r[0], r[1], r[2]): (r[3], r[4], r[5]) for r in insights.city_demand_trend(spark, lay.gold).collect()}
     assert got == {k: (n, prev(*k), n - prev(*k)) for k, n in counts.items()}
+
+
+def _skill_names(sv):
+    names = defaultdict(set)
+    for jid, sid in sv["job_skills"]:
+        if sid in sv["skills"]:
+            names[jid].add(sv["skills"][sid][0])
+    return names
+
+
+def test_skill_cooccurrence(spark, case):
+    lay, sv, _ = case
+    names = _skill_names(sv)
+    together, single = defaultdict(int), defaultdict(int)
+    for ns in names.values():
+        for n in ns:
+            single[n] += 1
+        for a in ns:
+            for b in ns:
+                if a < b:
+                    together[(a, b)] += 1
+    got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in insights.skill_cooccurrence(lay.silver).collect()}
+    assert got == {k: (v, single[k[0]], single[k[1]]) for k, v in together.items()}
+
+
+def test_top_skills_per_group(spark, case):
+    lay, sv, fct = case
+    names = _skill_names(sv)
+    per = defaultdict(lambda: defaultdict(set))
+    for jid, e in fct.items():
+        g = sv["group_job_functions"].get(e["group_job_function_id"])
+        if g is None:
+            continue
+        for n in names.get(jid, ()):
+            per[g[0]][n].add(jid)
+    expected = set()
+    for g, skills in per.items():
+        ranked = sorted(skills.items(), key=lambda kv: (-len(kv[1]), kv[0]))[:10]
+        expected |= {(g, i + 1, n, len(j)) for i, (n, j) in enumerate(ranked)}
+    assert {tuple(r) for r in insights.top_skills_per_group(lay.gold).collect()} == expected
+
+
+def test_company_hiring_leaderboard(spark, case):
+    lay, sv, fct = case
+    per = defaultdict(lambda: defaultdict(list))
+    for jid, e in fct.items():
+        k = e["posted_date_key"]
+        if k is not None and e["company_id"] is not None:
+            per[(k // 10000, k // 100 % 100)][e["company_id"]].append(e["salary_max"])
+    expected = {}
+    for month, comps in per.items():
+        ranked = sorted(comps.items(), key=lambda kv: (-len(kv[1]), kv[0]))[:20]
+        for i, (cid, sal) in enumerate(ranked):
+            s = [x for x in sal if x is not None]
+            expected[(*month, i + 1)] = (cid, sv["companies"].get(cid, (None,))[0], len(sal),
+                                         sum(s) / len(s) if s else None)
+    got = {(r[0], r[1], r[2]): (r[3], r[4], r[5], r[6])
+           for r in insights.company_hiring_leaderboard(spark, lay.gold).collect()}
+    assert set(got) == set(expected)
+    for k, e in expected.items():
+        assert got[k][:3] == e[:3] and (e[3] is None and got[k][3] is None or math.isclose(got[k][3], e[3]))
+
+
+def test_daily_posting_churn(spark, case, data_dir):
+    lay, _, _ = case
+    by_date = defaultdict(set)
+    for r in lay.extract("job_postings_core").select("load_date", "job_id").collect():
+        by_date[r[0]].add(r[1])
+    seen_before, expected, prev = set(), {}, None
+    for d in sorted(by_date):
+        jobs = by_date[d]
+        new = jobs - seen_before
+        expected[d] = (len(jobs), len(new), len(jobs) - len(new), len(by_date[prev] - jobs) if prev else 0)
+        seen_before |= jobs
+        prev = d
+    got = {r[0]: tuple(r[1:]) for r in insights.daily_posting_churn(lay.extract("job_postings_core")).collect()}
+    assert got == expected
+
+
+def test_locations_analysis(spark, case):
+    lay, sv, fct = case
+    per = defaultdict(set)
+    for jid, cid in sv["job_cities"]:
+        if jid not in fct:
+            continue
+        k = fct[jid]["posted_date_key"]
+        month = (k // 10000, k // 100 % 100) if k is not None else (None, None)
+        per[(*month, sv["cities"].get(cid, (None,))[0])].add(jid)
+    got = {(r[0], r[1], r[2]): r[3] for r in marts.locations_analysis(spark, lay.gold).collect()}
+    assert got == {k: len(v) for k, v in per.items()}
