@@ -235,3 +235,86 @@ def test_locations_analysis(spark, case):
         per[(*month, sv["cities"].get(cid, (None,))[0])].add(jid)
     got = {(r[0], r[1], r[2]): r[3] for r in marts.locations_analysis(spark, lay.gold).collect()}
     assert got == {k: len(v) for k, v in per.items()}
+
+
+def _levels(sv):
+    return {jid: model.level(p[0], SENIORITY_RULES) for jid, p in sv["postings"].items()}
+
+
+def test_kpis_by_skill(spark, case):
+    lay, sv, fct = case
+    lv = _levels(sv)
+    rows = defaultdict(list)
+    for jid, sid in sv["job_skills"]:
+        e = fct.get(jid)
+        if e is None or sid not in sv["skills"] or e["posted_date_key"] is None or e["posted_date_key"] < 20250901:
+            continue
+        k = e["posted_date_key"]
+        rows[(k // 10000, k // 100 % 100, sv["skills"][sid][0], lv[jid])].append((jid, e))
+    got = {tuple(r[:4]): r for r in marts.kpis_by_skill(spark, lay.gold).collect()}
+    assert set(got) == set(rows)
+    for key, items in rows.items():
+        sal = [e["salary_max"] for _, e in items if e["salary_max"] is not None]
+        r = got[key]
+        assert r[4] == len({j for j, _ in items})
+        assert (r[5] is None and not sal) or math.isclose(r[5], sum(sal) / len(sal))
+
+
+def test_skills_deep_dive(spark, case):
+    lay, sv, fct = case
+    lv = _levels(sv)
+    groups = defaultdict(set)
+    for jid, sid in sv["job_skills"]:
+        e = fct.get(jid)
+        if e is None or sid not in sv["skills"] or e["posted_date_key"] is None or e["posted_date_key"] < 20250901:
+            continue
+        fn = sv["job_functions"].get(e["job_function_id"])
+        grp = sv["group_job_functions"].get(e["group_job_function_id"])
+        if fn is None or grp is None:
+            continue
+        k = e["posted_date_key"]
+        groups[(k // 10000, k // 100 % 100, grp[0], fn[0], sv["skills"][sid][0], lv[jid])].add(jid)
+    got = {tuple(r[:6]): r[6] for r in marts.skills_deep_dive(spark, lay.gold).collect()}
+    assert got == {k: len(v) for k, v in groups.items()}
+
+
+def test_approx_distinct_per_month(spark, case):
+    lay, sv, fct = case
+    names = _skill_names(sv)
+    comps, skills, posts = defaultdict(set), defaultdict(set), defaultdict(int)
+    for jid, e in fct.items():
+        k = e["posted_date_key"]
+        if k is None:
+            continue
+        m = (k // 10000, k // 100 % 100)
+        posts[m] += 1
+        if e["company_id"] is not None:
+            comps[m].add(e["company_id"])
+        skills[m] |= names.get(jid, set())
+    got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in insights.approx_distinct_per_month(spark, lay.gold).collect()}
+    assert set(got) == set(posts)
+
+    def close(est, exact):
+        return est == exact if exact < 100 else abs(est - exact) <= 0.05 * exact
+
+    for m, (p, c, s) in got.items():
+        assert p == posts[m] and close(c, len(comps[m])) and close(s, len(skills[m]))
+
+
+def test_salary_quantiles_by_industry(spark, case):
+    lay, sv, fct = case
+    vals = defaultdict(list)
+    for e in fct.values():
+        if e["salary_max"] is not None and e["industry_id"] in sv["industries"]:
+            vals[sv["industries"][e["industry_id"]][0]].append(e["salary_max"])
+    got = {r[0]: r for r in insights.salary_quantiles_by_industry(lay.gold).collect()}
+    assert set(got) == set(vals)
+    for name, v in vals.items():
+        v.sort()
+        n = len(v)
+        r = got[name]
+        assert r[1] == n
+        for q, est in zip([0.25, 0.5, 0.75, 0.9], r[2:]):
+            exact_rank = next(i + 1 for i, x in enumerate(v) if (i + 1) >= q * n)
+            ranks = [i + 1 for i, x in enumerate(v) if x == est]
+            assert ranks and min(abs(k - exact_rank) for k in ranks) <= math.ceil(0.01 * n)
