@@ -1,4 +1,7 @@
-"""Column functions on boundary values."""
+"""Column functions on boundary values.
+
+All titles, salaries and texts below are made up for the tests.
+"""
 
 import datetime as dt
 
