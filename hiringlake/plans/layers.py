@@ -55,8 +55,13 @@ def spread(df: DataFrame) -> DataFrame:
     Pages are large rows in few row groups; a big input already has enough splits
     and is left alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 class Layers:

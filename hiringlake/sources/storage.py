@@ -61,10 +61,18 @@ class Warehouse:
 
     # -- generic ---------------------------------------------------------------
     def exists(self, *parts: str) -> bool:
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(*parts))
-        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        try:
+            jvm = self.spark._jvm
+            p = jvm.org.apache.hadoop.fs.Path(self.path(*parts))
+            fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            return bool(fs.exists(p))
+        except AttributeError:
+            # No JVM handle (Spark Connect): ask the reader instead.
+            try:
+                self.spark.read.format("binaryFile").load(self.path(*parts)).limit(1).count()
+                return True
+            except Exception:
+                return False
 
     def read(self, *parts: str) -> DataFrame:
         return self.spark.read.parquet(self.path(*parts))
