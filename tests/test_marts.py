@@ -318,3 +318,55 @@ def test_salary_quantiles_by_industry(spark, case):
             exact_rank = next(i + 1 for i, x in enumerate(v) if (i + 1) >= q * n)
             ranks = [i + 1 for i, x in enumerate(v) if x == est]
             assert ranks and min(abs(k - exact_rank) for k in ranks) <= math.ceil(0.01 * n)
+
+
+def test_repost_candidates(spark, case):
+    lay, sv, _ = case
+    groups = defaultdict(list)
+    for jid, p in sv["postings"].items():
+        norm = model.normalize_text(p[0])
+        if p[6] is not None and norm:
+            groups[(p[6], norm)].append(jid)
+    expected = {}
+    for key, jids in groups.items():
+        if len(jids) >= 2:
+            dates = [sv["timelife"][j][0] for j in jids if j in sv["timelife"] and sv["timelife"][j][0] is not None]
+            expected[key] = (len(jids), sorted(jids), min(dates, default=None), max(dates, default=None))
+    got = {(r[0], r[1]): (r[2], list(r[3]), r[4], r[5]) for r in insights.repost_candidates(lay.silver).collect()}
+    assert got == expected
+
+
+def test_company_name_variants(spark, case, data_dir):
+    lay, _, _ = case
+    rows = lay.extract("companies").select("company_id", "company_name").collect()
+    names, dates, nulls = defaultdict(set), defaultdict(int), defaultdict(int)
+    for cid, name in rows:
+        dates[cid] += 1
+        if name is None:
+            nulls[cid] += 1
+        else:
+            names[cid].add(name)
+    expected = {c: (sorted(n), dates[c], nulls[c]) for c, n in names.items() if len(n) >= 2}
+    got = {r[0]: (list(r[1]), r[2], r[3]) for r in insights.company_name_variants(lay.extract("companies")).collect()}
+    assert got == expected
+
+
+def test_salary_bands_by_level(spark, case):
+    lay, sv, fct = case
+    lv = _levels(sv)
+
+    def band(x):
+        if x is None:
+            return "undisclosed"
+        for label, lo, hi in insights.SALARY_BANDS:
+            if x >= lo and (hi is None or x < hi):
+                return label
+
+    counts, totals = defaultdict(int), defaultdict(int)
+    for jid, e in fct.items():
+        counts[(lv[jid], band(e["salary_max"]))] += 1
+        totals[lv[jid]] += 1
+    got = {(r[0], r[1]): (r[2], r[3]) for r in insights.salary_bands_by_level(lay.gold).collect()}
+    assert set(got) == set(counts)
+    for k, n in counts.items():
+        assert got[k][0] == n and math.isclose(got[k][1], n / totals[k[0]])
