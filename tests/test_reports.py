@@ -1,6 +1,7 @@
 """Reports without a closed-form statement, checked by brute force or held-out quality."""
 
 import itertools
+import json
 from collections import defaultdict
 
 import pytest
@@ -127,3 +128,51 @@ def test_city_name_conflicts(spark, data_dir):
     expected = {aid: (sorted(n), counts[aid]) for aid, n in names.items() if len(n) >= 2}
     got = {r.api_city_id: (r.names, r.occurrences) for r in catalog.city_name_conflicts(spark, folder).collect()}
     assert got == expected
+
+
+def test_ingest_quarantine(spark, data_dir):
+    from hiringlake import catalog
+
+    folder = f"{data_dir}/odd"
+    expected = set()
+    seen = set()
+    for page in model.load(folder, "search_pages"):
+        if page["page_seq"] in seen:
+            continue
+        seen.add(page["page_seq"])
+        try:
+            body = json.loads(page["body"])
+            ok = isinstance(body, dict) and isinstance(body.get("data"), list)
+        except (ValueError, TypeError):
+            ok = False
+        if not ok:
+            expected.add((page["load_date"], page["page_seq"], None, "invalid_body", page["body"]))
+    for r in model.sightings(folder):
+        if model.integer_value(r["job_id"]) is None:
+            expected.add((r["load_date"], r["page_seq"], r["hit_pos"], "bad_job_id", r["job_id"]))
+            continue
+        ok, _ = model.posting_ids(r)
+        if not ok:
+            texts = [(r["job_function"] or {}).get("jobFunctionV3Id"), str(r["group_id"]),
+                     ((r["industries"] or [None])[0] or {}).get("industryV3Id") if r["industries"] else None]
+            bad = next(t for t in texts if t not in (None, "", "0") and model.integer_value(t) is None)
+            expected.add((r["load_date"], r["page_seq"], r["hit_pos"], "bad_dimension_id", bad))
+    got = {tuple(r) for r in catalog.ingest_quarantine(spark, folder).collect()}
+    assert got == expected
+
+
+def test_posting_version_history(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    by_job = defaultdict(list)
+    for row in model.extracts(folder)["job_postings"]:
+        by_job[row[1]].append(row)
+    expected = set()
+    for jid, rows in by_job.items():
+        rows.sort(key=lambda r: r[0])
+        starts = [rows[0]] + [b for a, b in zip(rows, rows[1:]) if a[2:] != b[2:]]
+        for i, r in enumerate(starts):
+            nxt = starts[i + 1][0] if i + 1 < len(starts) else None
+            expected.add((jid, i + 1, r[0], nxt, nxt is None, *r[2:]))
+    lay = Layers(spark, folder)
+    got = {tuple(r) for r in insights.posting_version_history(lay.extract("job_postings")).collect()}
+    assert got == expected
