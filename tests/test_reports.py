@@ -176,3 +176,16 @@ def test_posting_version_history(spark, data_dir):
     lay = Layers(spark, folder)
     got = {tuple(r) for r in insights.posting_version_history(lay.extract("job_postings")).collect()}
     assert got == expected
+
+
+def test_silver_as_of_boundaries(spark, data_dir):
+    import datetime as dt
+
+    lay = Layers(spark, f"{data_dir}/odd")
+    history = lay.extract("job_postings")
+    dates = lay.load_dates()
+    current = {tuple(r) for r in lay.silver["silver_job_postings"].collect()}
+    assert {tuple(r) for r in insights.silver_as_of(history, dates[-1]).collect()} == current
+    assert insights.silver_as_of(history, dates[0] - dt.timedelta(days=1)).count() == 0
+    middle = insights.silver_as_of(history, dates[len(dates) // 2])
+    assert middle.where(F.col("last_updated_date") > F.lit(dates[len(dates) // 2])).count() == 0
