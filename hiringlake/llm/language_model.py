@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,7 @@ def token_keys(texts: list[bytes | None], known: Memo) -> tuple[np.ndarray, np.n
     keys = np.full(sizes.sum(), _END, np.uint64)
     inside = np.ones(len(keys), bool)
     inside[np.cumsum(sizes) - 1] = False
-    keys[inside] = np.fromiter((known[w] for f in found for w in f), np.uint64, len(keys) - len(found))
+    keys[inside] = np.fromiter(map(known.__getitem__, chain.from_iterable(found)), np.uint64, len(keys) - len(found))
     return keys, sizes
 
 
@@ -121,11 +122,11 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known, counts = Memo(_token_key), np.zeros((_CELLS, _CELLS))
+    known, counts = Memo(_token_key), np.zeros(_CELLS * _CELLS)
     for batch in _portions(batches):
         keys, sizes = token_keys(batch.column("text").to_pylist(), known)
         cells = (keys & np.uint64(_CELLS - 1)).astype(np.int64)
-        counts += np.bincount(cells * _CELLS + _previous(cells, sizes, 1), minlength=_CELLS * _CELLS).reshape(counts.shape)
+        np.add.at(counts, cells * _CELLS + _previous(cells, sizes, 1), 1.0)
     yield _blocks(counts, _part())
 
 
@@ -177,13 +178,12 @@ def _gradient(shared, classes: np.ndarray, bias: np.ndarray):
             rows = _features(keys, sizes)
             chances = np.exp(_class_chances(weights, bias, rows))
             own = classes[(keys & np.uint64(_CELLS - 1)).astype(np.int64)]
-            for feature in rows:
-                seen += np.bincount(feature * len(bias) + own, minlength=weights.size).reshape(weights.shape) if len(keys) > 50_000 else 0
-                if len(keys) <= 50_000:
-                    np.add.at(seen, (feature, own), 1)
-                order = np.argsort(feature, kind="stable")
-                starts = np.flatnonzero(np.diff(feature[order], prepend=-1))
-                expected[feature[order][starts]] += np.add.reduceat(chances[order], starts, axis=0)
+            by_class = np.ascontiguousarray(chances.T, dtype=np.float64)
+            for i, feature in enumerate(rows):
+                np.add.at(seen.reshape(-1), feature * len(bias) + own, 1.0)
+                first, last = i << FEATURE_BITS, (i + 1) << FEATURE_BITS
+                for k, chance in enumerate(by_class):
+                    expected[first:last, k] += np.bincount(feature - first, chance, last - first)
         yield _blocks(np.stack([seen, expected]), _part())
     return gradient
 
