@@ -164,25 +164,50 @@ def _shard_repeats(anchor: np.ndarray, ids: np.ndarray, starts: np.ndarray, piec
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated runs in pieces sorted by anchor and id."""
-    held, size, earlier = [], 0, None
+    """Repeated runs in pieces sorted by anchor and id.
 
-    def shard(tables: list[pa.RecordBatch], earlier):
-        table = pa.Table.from_batches(tables)
-        ids, start, end, rest = _shard_repeats(*(table.column(c).to_numpy() for c in ("anchor", "id", "start")),
-                                               table.column("piece").to_pylist(), earlier)
-        return pa.RecordBatch.from_pydict({"id": ids, "start": start.astype(np.int64), "end": end.astype(np.int64)}), rest
+    A piece that an earlier document has whole is covered whole. Only anchors with several different
+    pieces go through a suffix array.
+    """
+    shard, run, covered, size, run_size, earlier = [], [], [], 0, 0, None
+    anchor, first_id, split = None, {}, False
+
+    def found() -> Iterator[pa.RecordBatch]:
+        nonlocal earlier, size, covered
+        if covered:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*covered)], ["id", "start", "end"])
+            covered = []
+        if shard:
+            anchors_, ids, starts, pieces = zip(*shard)
+            id_, start, end, earlier = _shard_repeats(np.array(anchors_), np.array(ids), np.array(starts), list(pieces), earlier)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (id_, start, end)], ["id", "start", "end"])
+            shard.clear()
+            size = 0
 
     for batch in batches:
-        for i in range(0, batch.num_rows, 5000):
-            held.append(batch.slice(i, 5000))
-            size += held[-1].column("piece").nbytes
-            if size > SHARD:
-                found, earlier = shard(held, earlier)
-                held, size = [], 0
-                yield found
-    if held and sum(b.num_rows for b in held):
-        yield shard(held, earlier)[0]
+        for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "id", "start", "piece"))):
+            if row[0] != anchor:
+                if len(run) > 1 or split:
+                    shard += run
+                    size += run_size
+                run, run_size, first_id, split, anchor = [], 0, {}, False, row[0]
+                if size > SHARD:
+                    yield from found()
+            if first_id.setdefault(row[3], row[1]) < row[1]:
+                covered.append((row[1], row[2], row[2] + len(row[3])))
+                continue
+            run.append(row)
+            run_size += len(row[3])
+            if run_size > SHARD:
+                # The anchor fills a shard by itself and goes on in the next.
+                shard += run
+                run, run_size, first_id, split = [], 0, {}, True
+                yield from found()
+        if len(covered) > 100_000:
+            yield from found()
+    if len(run) > 1 or split:
+        shard += run
+    yield from found()
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +256,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``LENGTH`` bytes that also start in a document with a smaller id, judged on the input; ``kept``
     is the rest. Ids must be unique integers; other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    # Both joins below see the same condition on ids, so they share one shuffle of the texts.
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).where("id IS NOT NULL")
     found = (texts.mapInArrow(_anchor_rows, "anchor long, id long, at int").repartition("anchor")
              .sortWithinPartitions("anchor", "id").mapInArrow(_repeated, "anchor long, id long, at int").where("at >= 0")
              .groupBy("id").agg(F.collect_list(F.struct("anchor", "at")).alias("found")))
