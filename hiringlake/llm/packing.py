@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from hiringlake.llm.words import Memo
 
+#: Token ids of words by tokenizer; a worker process keeps them from task to task.
+_KNOWN: dict[str, Memo] = {}
+
 SCHEMA = ("id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
           "token_ids binary")
 
@@ -162,8 +165,11 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 1,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(spec)
-        known = Memo(lambda w: np.array(tokenizer.encode(w.decode(), add_special_tokens=False).ids, "<u4").tobytes(), 500_000)
+        if spec not in _KNOWN:
+            tokenizer = Tokenizer.from_str(spec)
+            _KNOWN.clear()
+            _KNOWN[spec] = Memo(lambda w: np.array(tokenizer.encode(w.decode(), add_special_tokens=False).ids, "<u4").tobytes(), 1_500_000)
+        known = _KNOWN[spec]
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             ids = [b"".join(map(known.__getitem__, (text or b"").split())) + end for text in batch.column("text").to_pylist()]
