@@ -13,13 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hiringlake.sources.storage import ensure_checkpoint_dir
+
 
 def sequence_numbers(df: DataFrame, order: Sequence[str], start: Column | int = 1,
                      name: str = "seq_no", num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order`` (which must be unique)."""
     spark = df.sparkSession
     n = num_partitions or spark.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    # Range boundaries are sampled anew each time a plan runs, so both uses below must read one
+    # stored partitioning; otherwise they disagree and numbers repeat.
+    ensure_checkpoint_dir(spark)
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -79,35 +79,6 @@ def city_register(locations: DataFrame, known_cities: DataFrame) -> DataFrame:
     return known.unionByName(numbered.select("city_name", "city_id"))
 
 
-def _located(locations: DataFrame, register: DataFrame) -> DataFrame:
-    return locations.join(register, "city_name")
-
-
-def extract_cities(s: DataFrame, known_cities: DataFrame) -> DataFrame:
-    """Per load date: each city occurring that date with its stable id."""
-    loc = location_elements(s)
-    reg = city_register(loc, known_cities)
-    return _located(loc.select("load_date", "city_name").distinct(), reg) \
-        .select("load_date", "city_id", "city_name")
-
-
-def extract_city_mapping(s: DataFrame, known_cities: DataFrame) -> DataFrame:
-    """Per load date and board location id: the city id of its first counting name."""
-    loc = location_elements(s)
-    reg = city_register(loc, known_cities)
-    first = first_per_key(loc, ["load_date", "api_city_id"],
-                          ["page_seq", "hit_pos", "pos"], ["city_name"])
-    return _located(first, reg).select("load_date", "api_city_id", "city_id")
-
-
-def extract_job_cities(s: DataFrame, known_cities: DataFrame) -> DataFrame:
-    """Distinct (load_date, job_id, city_id) over counting location elements."""
-    loc = location_elements(s)
-    reg = city_register(loc, known_cities)
-    pairs = loc.select("load_date", "job_id", "city_name").distinct()
-    return _located(pairs, reg).select("load_date", "job_id", "city_id").distinct()
-
-
 def skill_elements(s: DataFrame) -> DataFrame:
     e = _elements(s, "skills")
     rows = e.select(
@@ -282,10 +253,5 @@ EXTRACTS_WITHOUT_CITIES = {
     "job_timelife": extract_timelife,
     "job_postings": extract_postings,
 }
-CITY_EXTRACTS = {
-    "cities": extract_cities,
-    "api_city_mapping": extract_city_mapping,
-    "job_cities": extract_job_cities,
-}
 # The city mapping is written with the extract but never stored in bronze.
 NOT_IN_BRONZE = frozenset({"api_city_mapping"})

@@ -269,47 +269,29 @@ def salary_quantiles_by_industry(gold: dict[str, DataFrame], accuracy: int = 100
 
 
 def approx_distinct_per_month(spark: SparkSession, gold: dict[str, DataFrame],
-                              cfg: WarehouseConfig = DEFAULT_CONFIG, rsd: float = 0.01) -> DataFrame:
+                              cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct hiring companies and skill names per posted month.
 
-    Estimates come from HyperLogLog++ sketches (``approx_count_distinct``), which
-    merge map-side. Months whose sketch reports fewer than ``EXACT_BELOW`` values
-    are recounted exactly from their (month, value) pairs; there the distinct set
-    is small by definition, so the recount stays cheap.
+    Both are counted in two steps, distinct pairs first, so no month gathers its
+    values in one task and every size gets the same, exact treatment.
     """
     cal = calendar(spark, cfg).select("date_key", *MONTH)
     fact = gold["fct_job_postings"].select("job_id", "company_id", "posted_date_key")
     dated = fact.join(cal, fact["posted_date_key"] == cal["date_key"]).select("job_id", "company_id", *MONTH)
     skills = dated.select("job_id", *MONTH).join(gold["fct_job_skills"].select("job_id", "skill_id"), "job_id") \
         .join(gold["dim_skills"].select("skill_id", "skill_name"), "skill_id")
-    base = dated.groupBy(*MONTH).agg(
-        F.count("job_id").alias("postings"),
-        F.approx_count_distinct("company_id", rsd).alias("companies_est"))
-    skill_est = skills.groupBy(*MONTH).agg(F.approx_count_distinct("skill_name", rsd).alias("skills_est"))
-    companies = _exact_when_small(dated, "company_id", base.select(*MONTH, F.col("companies_est").alias("est")))
-    skill_n = _exact_when_small(skills, "skill_name", skill_est.select(*MONTH, F.col("skills_est").alias("est")))
-    out = base.select(*MONTH, "postings") \
-        .join(companies.withColumnRenamed("n", "companies"), MONTH, "left") \
-        .join(skill_n.withColumnRenamed("n", "skills"), MONTH, "left")
+    out = dated.groupBy(*MONTH).agg(F.count("job_id").alias("postings")) \
+        .join(_distinct_values(dated, "company_id", "companies"), MONTH, "left") \
+        .join(_distinct_values(skills, "skill_name", "skills"), MONTH, "left")
     return out.select(*MONTH, F.col("postings").cast("bigint"),
                       F.coalesce(F.col("companies"), F.lit(0)).cast("bigint").alias("companies"),
                       F.coalesce(F.col("skills"), F.lit(0)).cast("bigint").alias("skills"))
 
 
-# Below this estimate a month's distinct count is replaced by the exact one.
-EXACT_BELOW = 200
-
-
-def _exact_when_small(rows: DataFrame, value: str, estimates: DataFrame) -> DataFrame:
-    """(month, n): the estimate, or the exact distinct count where the estimate is small."""
-    small = estimates.where(F.col("est") < EXACT_BELOW).select(*MONTH)
-    # One row per month: a bounded table.
-    pairs = rows.where(F.col(value).isNotNull()).join(F.broadcast(small), MONTH, "left_semi") \
-        .select(*MONTH, value).distinct()
-    exact = pairs.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("exact"))
-    return estimates.join(exact, MONTH, "left").select(
-        *MONTH, F.when(F.col("est") < EXACT_BELOW, F.coalesce(F.col("exact"), F.lit(0)))
-        .otherwise(F.col("est")).alias("n"))
+def _distinct_values(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Distinct non-NULL values per month, counted from distinct (month, value) pairs."""
+    return rows.where(F.col(value).isNotNull()).select(*MONTH, value).distinct() \
+        .groupBy(*MONTH).agg(F.count(F.lit(1)).alias(name))
 
 
 def demand_trend(spark: SparkSession, gold: dict[str, DataFrame], bridge: str, dimension: str, key: str,

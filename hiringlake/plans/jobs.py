@@ -48,12 +48,10 @@ INGEST_SCHEMA = "load_date date, table_name string, row_count bigint, in_bronze
 
 
 # -- ingest ----------------------------------------------------------------------
-def _register(wh: Warehouse, known_cities: DataFrame, before: dt.date) -> DataFrame:
-    """City register as of a date: names numbered on earlier dates (city_name, city_id)."""
-    stored = wh.read_or_none("city_register")
-    if stored is None:
-        return known_cities.select("city_name", "city_id")
-    return stored.where(F.col("first_seen") < F.lit(before)).select("city_name", "city_id")
+def _page_state(pages: DataFrame) -> DataFrame:
+    """(load_date, pages, digest): which pages each date has, to tell when more arrive."""
+    return pages.select("load_date", "page_seq").distinct().groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page_seq")).alias("digest"))
 
 
 def done_dates(wh: Warehouse) -> set:
@@ -107,30 +105,35 @@ def quarantine(pages: DataFrame, s: DataFrame) -> DataFrame:
 
 def ingest(spark: SparkSession, inputs: dict[str, DataFrame], wh: Warehouse, upto: dt.date | None = None,
            rerun: dt.date | None = None) -> DataFrame:
-    """Ingest every load date up to ``upto`` not yet done, oldest first; also redo ``rerun``.
+    """Ingest every load date up to ``upto`` that is new or has other pages than when it was
+    ingested; also redo ``rerun``.
 
     The dates to do are processed as one set: extracts are computed for all of
     them in one plan and each bronze table is written once, replacing exactly
-    those date partitions. City ids carry over from the stored register. A date
+    those date partitions. City ids carry over from the stored register, whatever
+    the date on which a name was first seen; new names are numbered after it. A date
     is marked done in the ingest log only after all its tables are stored, so a
     stopped run resumes at the first date not done and ends in the same state.
     Returns (load_date, table_name, row_count, in_bronze) for the dates done now.
     """
     ensure_checkpoint_dir(spark)
     pages = inputs["search_pages"]
-    dates = sorted(r[0] for r in pages.select("load_date").distinct().collect())
+    state = _page_state(pages).select("load_date", "pages", "digest")
+    stored = wh.read_or_none("ingested_pages")
+    if stored is not None:
+        state = state.join(stored, ["load_date", "pages", "digest"], "left_anti")
     if upto is not None:
-        dates = [d for d in dates if d <= upto]
-    done = done_dates(wh)
-    pending = [d for d in dates if d not in done]
-    todo = sorted(set(d for d in dates if pending and d >= pending[0]) | ({rerun} if rerun else set()))
+        state = state.where(F.col("load_date") <= F.lit(upto))
+    # One row per load date.
+    todo = sorted({r[0] for r in state.select("load_date").collect()} | ({rerun} if rerun else set()))
     if not todo:
         return spark.createDataFrame([], INGEST_SCHEMA)
     start = todo[0]
     if wh.read_or_none("city_register") is None:
         seed = inputs["known_cities"].select("city_name", "city_id", "first_seen")
         wh.replace_partitions(seed, "first_seen", "city_register")
-    register_start = _register(wh, inputs["known_cities"], start)
+    register = wh.read("city_register").select("city_name", "city_id", "first_seen").checkpoint()
+    register_start = register.select("city_name", "city_id")
     day_pages = pages.where(F.col("load_date").isin(todo))
     groups = read_function_groups(inputs["group_feed"])
     s = sightings(_spread(day_pages), groups)
@@ -153,8 +156,8 @@ def ingest(spark: SparkSession, inputs: dict[str, DataFrame], wh: Warehouse, upt
                    for r in df.groupBy("load_date").count().collect()]
         df.unpersist()
     wh.replace_partitions(quarantine(day_pages, s), "load_date", "quarantine")
-    if new_rows is not None:
-        wh.replace_partitions(new_rows.where(F.col("first_seen").isin(todo)), "first_seen", "city_register")
+    # A date's partition of the register keeps the names that it already has.
+    wh.replace_partitions(register.where(F.col("first_seen").isin(todo)).unionByName(new_rows), "first_seen", "city_register")
     summary = spark.createDataFrame(counts, INGEST_SCHEMA) if counts else spark.createDataFrame([], INGEST_SCHEMA)
     # Dates with no rows in a table still report it, with a zero count.
     grid = spark.createDataFrame([(d, n, n not in ex.NOT_IN_BRONZE) for d in todo for n in EXTRACT_COLUMNS],
@@ -162,6 +165,7 @@ def ingest(spark: SparkSession, inputs: dict[str, DataFrame], wh: Warehouse, upt
     summary = grid.join(summary.drop("in_bronze"), ["load_date", "table_name"], "left") \
         .fillna(0, ["row_count"]).select("load_date", "table_name", "row_count", "in_bronze")
     wh.replace_partitions(summary, "load_date", "ingest_log")
+    wh.replace_partitions(_page_state(day_pages), "load_date", "ingested_pages")
     return wh.read("ingest_log").where(F.col("load_date").isin(todo)) \
         .select("load_date", "table_name", F.col("row_count").cast("bigint"), "in_bronze")
 

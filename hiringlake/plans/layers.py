@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from hiringlake.config import DEFAULT_CONFIG, WarehouseConfig
@@ -87,13 +86,10 @@ class Layers:
 
     @cached_property
     def sightings(self) -> DataFrame:
-        """Parsed sightings, kept (memory, then local disk) after their first use.
-
-        Most reports read several extracts, each a different projection of the
-        parse; keeping it means every page body is parsed once per session. A lost
-        block is simply recomputed from the pages.
+        """Parsed sightings. Every use parses the pages again, but only the fields and dates it
+        needs, and sees files that have arrived since.
         """
-        return sightings(spread(self.pages), self.groups).persist(StorageLevel.MEMORY_AND_DISK)
+        return sightings(spread(self.pages), self.groups)
 
     @cached_property
     def distinct_sightings(self) -> DataFrame:

@@ -25,7 +25,7 @@ def split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def job_level_pipeline() -> Pipeline:
-    """Character trigrams and words of the title, TF-IDF, multinomial logistic regression.
+    """Character trigrams of the title and words of all texts, TF-IDF, multinomial logistic regression.
 
     Seniority is stated in the title; trigrams also catch phrases inside longer
     words, which the labelling rules match as plain substrings.
@@ -49,7 +49,7 @@ def _texts(df: DataFrame) -> DataFrame:
     return df.select(
         "job_id", "job_level",
         F.concat(F.lit("  "), F.lower(F.coalesce("title", F.lit(""))), F.lit("  ")).alias("title_text"),
-        F.coalesce("title", F.lit("")).alias("body_text"),
+        F.concat_ws(" ", "title", "job_description", "job_requirement").alias("body_text"),
     )
 
 

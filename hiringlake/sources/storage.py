@@ -106,7 +106,18 @@ class Warehouse:
 
     # -- layers ----------------------------------------------------------------
     def bronze(self, table: str) -> DataFrame | None:
-        return self.read_or_none("bronze", table)
+        """The stored rows of a bronze table, if it has any.
+
+        A date that was ingested again without rows for this table keeps its old
+        files, because a write replaces only partitions it has rows for; the ingest
+        log tells that these rows no longer count.
+        """
+        rows, log = self.read_or_none("bronze", table), self.read_or_none("ingest_log")
+        if rows is None or log is None:
+            return rows
+        emptied = log.where((F.col("table_name") == table) & (F.col("row_count") == 0)).select(
+            F.col("load_date").alias("_emptied"))
+        return rows.join(emptied, F.col("load_date") == F.col("_emptied"), "left_anti")
 
     def write_bronze(self, table: str, df: DataFrame) -> None:
         self.replace_partitions(as_text(df), "load_date", "bronze", table)

@@ -139,3 +139,44 @@ def test_nightly_rerun_is_idempotent(spark, inputs, tmp_path):
     assert bronze_state(wh) == state
     if first["silver"][0] == "failed":
         assert first["gold"] == ("skipped", 0) and first["marts"] == ("skipped", 0)
+
+
+def made_up_page(date, seq, job, city, benefits="[]"):
+    body = (f'{{"data": [{{"jobId": {job}, "jobTitle": "t", "benefits": {benefits}, '
+            f'"workingLocations": [{{"workingLocationId": {seq}, "cityName": "{city}"}}]}}]}}')
+    return date, seq, 1, body
+
+
+def test_late_pages_reruns_and_city_ids(spark, inputs, tmp_path):
+    """Invented pages: late ones reopen their date, and city ids never repeat."""
+    import datetime as dt
+
+    wh = Warehouse(spark, str(tmp_path / "late"))
+    one, two = dt.date(2025, 7, 1), dt.date(2025, 7, 2)
+    benefit = '[{"benefitId": 5, "benefitName": "b", "benefitValue": "v"}]'
+
+    def run(pages, rerun=None):
+        frame = spark.createDataFrame(pages, "load_date date, page_seq long, group_id long, body string")
+        done = jobs.ingest(spark, {**inputs, "search_pages": frame}, wh, rerun=rerun)
+        cities = wh.read("city_register").collect()
+        assert len({r.city_id for r in cities}) == len({r.city_name for r in cities}) == len(cities)
+        return {r.load_date for r in done.collect()}
+
+    pages = [made_up_page(one, 1, 11, "Newtown A", benefit), made_up_page(two, 2, 12, "Newtown B")]
+    assert run(pages) == {one, two}
+    assert wh.bronze("job_benefits").count() == 1
+    assert run(pages) == set()
+    assert run([*pages, made_up_page(one, 3, 13, "Newtown C")]) == {one}
+    assert {r.job_id for r in wh.bronze("job_postings").collect()} == {"11", "12", "13"}
+    # The date comes again without its benefits.
+    assert run([made_up_page(one, 1, 11, "Newtown A"), *pages[1:]], rerun=one) == {one}
+    assert wh.bronze("job_benefits").count() == 0
+
+
+def test_numbers_are_consecutive_and_distinct(spark):
+    from hiringlake.operators.numbering import sequence_numbers
+
+    rows = spark.range(100_000).select(F.xxhash64("id").alias("k"), F.concat(F.lit("name "), "id").alias("name"))
+    numbered = sequence_numbers(rows, ["k"], start=5, num_partitions=7).select("name", "seq_no")
+    found = numbered.agg(F.count_distinct("seq_no"), F.min("seq_no"), F.max("seq_no"), F.count_distinct("name")).first()
+    assert tuple(found) == (100_000, 5, 100_004, 100_000)
