@@ -20,8 +20,11 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def normalized(text: str = "text") -> Column:
-    """A text with each run of white space replaced by one space; null counts as empty."""
-    return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    """A text with each run of white space replaced by one space; null counts as empty.
+
+    The pattern passes over single spaces, which are most of them.
+    """
+    return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " ")
 
 
 def first_documents(spark: SparkSession, path: str, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -67,15 +70,17 @@ def exact_copies(spark: SparkSession, path: str, state_dir: str, files_per_batch
     Texts are equal when they are identical after :func:`normalized`. The row with the smallest
     ``doc_id`` stays. Ids must be unique and not null; other columns are ignored.
     """
+    ensure_checkpoint_dir(spark)
     groups = first_documents(spark, path, state_dir, files_per_batch)
-    docs = spark.read.parquet(path).select("doc_id", normalized().alias("body"))
-    found = docs.select("doc_id", F.sha2("body", 256).alias("digest")).join(groups, "digest")
+    docs = spark.read.parquet(path).select("doc_id", "text")
+    found = docs.select("doc_id", F.sha2(normalized(), 256).alias("digest")).join(groups, "digest").checkpoint()
     # Hits are compared in full; two texts with one digest would stop the job, not merge.
-    hits = found.where("group_size > 1").select("doc_id", "keep_id")
-    firsts = docs.join(hits.select("keep_id").distinct(), F.col("doc_id") == F.col("keep_id")).select("keep_id", F.col("body").alias("first_body"))
+    hits = found.where("group_size > 1 AND doc_id != keep_id").select("doc_id", "keep_id")
+    firsts = hits.select("keep_id").distinct().join(docs.withColumnRenamed("doc_id", "keep_id"), "keep_id").withColumnRenamed("text", "first_text")
     compared = hits.join(docs, "doc_id").join(firsts, "keep_id").select(
         F.col("doc_id").alias("id"),
-        F.when(F.col("body") != F.col("first_body"), F.raise_error(F.lit("two texts share one digest"))).isNull().alias("same"))
+        F.when(~F.col("text").eqNullSafe(F.col("first_text")) & (normalized() != normalized("first_text")),
+               F.raise_error(F.lit("two texts share one digest"))).isNull().alias("same"))
     return found.join(compared, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"), F.coalesce("same", F.lit(True)).alias("verified"))
