@@ -17,7 +17,7 @@ NEAR = 0.25
 
 
 def _lines(docs: DataFrame, text: str, site: str) -> DataFrame:
-    """(hash, site, doc_id) of every line with a letter or digit; spaces at the ends don't count."""
+    """(hash, site, doc_id) of every line that is not blank; spaces at its ends don't count."""
     line = F.trim(F.col("line"))
     return (docs.select("doc_id", F.col(site).alias("site"), F.explode(F.split(F.col(text), "\n")).alias("line"))
             .where(line != "").select("doc_id", "site", F.xxhash64(line).alias("hash")))
