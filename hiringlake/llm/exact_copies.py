@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from hiringlake.sources.storage import ensure_checkpoint_dir
 
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: The store reserves several MB of disk for each partition unless told not to.
+_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalized(text: str = "text") -> Column:
@@ -50,13 +53,18 @@ def first_documents(spark: SparkSession, path: str, state_dir: str, files_per_ba
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{state_dir}/groups/{batch_id:08d}")
 
-    before = spark.conf.get(_STORE)
-    spark.conf.set(_STORE, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STORE}
+    for key, value in _STORE.items():
+        spark.conf.set(key, value)
     try:
         (groups.writeStream.outputMode("update").option("checkpointLocation", f"{state_dir}/stream")
          .foreachBatch(store).trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(_STORE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     updates = spark.read.schema("digest string, first struct<doc_id: long, locator: string>, group_size long, batch long") \
         .parquet(f"{state_dir}/groups/*")
     latest = updates.groupBy("digest").agg(F.max_by(F.struct("first", "group_size"), "batch").alias("now"))
