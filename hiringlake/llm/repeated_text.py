@@ -10,9 +10,11 @@ than one shard are looked up in the earlier shards by binary search.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,14 +124,14 @@ def suffix_ranks(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np
     return order, rank
 
 
-def _shard_repeats(anchor: np.ndarray, ids: np.ndarray, starts: np.ndarray, pieces: list[bytes], earlier):
+def _shard_repeats(anchor: np.ndarray, ids: np.ndarray, starts: np.ndarray, pieces: pa.Array, earlier):
     """Runs of repeated strings in a shard's pieces, and the strings of its last anchor.
 
     ``earlier`` has the sorted strings of the anchor that the shard goes on with, and the smallest
     id of each.
     """
-    size = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    text = np.frombuffer(b"".join(pieces) + bytes(LENGTH + 8), np.uint8)
+    size = pc.binary_length(pieces).to_numpy().astype(np.int64)
+    text = np.frombuffer(b"".join([*pieces.to_pylist(), bytes(LENGTH + 8)]), np.uint8)
     _, rank = suffix_ranks(text)
     strings = size - LENGTH + 1
     owner = np.repeat(np.arange(len(pieces)), strings)
@@ -163,51 +165,44 @@ def _shard_repeats(anchor: np.ndarray, ids: np.ndarray, starts: np.ndarray, piec
     return own[begins], place[begins], place[stops] + LENGTH, rest
 
 
+def _runs(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (ids, starts, ends)], ["id", "start", "end"])
+
+
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated runs in pieces sorted by anchor and id.
 
     A piece that an earlier document has whole is covered whole. Only anchors with several different
-    pieces go through a suffix array.
+    pieces go through a suffix array, and the first and last of a shard, which other shards may share.
     """
-    shard, run, covered, size, run_size, earlier = [], [], [], 0, 0, None
-    anchor, first_id, split = None, {}, False
+    held, size, earlier = [], 0, None
 
     def found() -> Iterator[pa.RecordBatch]:
-        nonlocal earlier, size, covered
-        if covered:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*covered)], ["id", "start", "end"])
-            covered = []
-        if shard:
-            anchors_, ids, starts, pieces = zip(*shard)
-            id_, start, end, earlier = _shard_repeats(np.array(anchors_), np.array(ids), np.array(starts), list(pieces), earlier)
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (id_, start, end)], ["id", "start", "end"])
-            shard.clear()
-            size = 0
+        nonlocal earlier
+        rows = pa.Table.from_batches(held).combine_chunks()
+        anchor, ids, starts = (rows.column(c).to_numpy() for c in ("anchor", "id", "start"))
+        piece = rows.column("piece").combine_chunks()
+        group = np.cumsum(np.diff(anchor, prepend=anchor[:1]) != 0)
+        code = piece.dictionary_encode().indices.to_numpy()
+        _, first, same = np.unique(group * len(rows) + code, return_index=True, return_inverse=True)
+        whole = ids[first][same] < ids
+        if whole.any():
+            yield _runs(ids[whole], starts[whole], starts[whole] + pc.binary_length(piece).to_numpy()[whole])
+        several = np.bincount(group[~whole]) > 1
+        several[[0, -1]] = True
+        rest = ~whole & several[group]
+        *runs, earlier = _shard_repeats(anchor[rest], ids[rest], starts[rest], piece.filter(pa.array(rest)), earlier)
+        yield _runs(*runs)
 
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "id", "start", "piece"))):
-            if row[0] != anchor:
-                if len(run) > 1 or split:
-                    shard += run
-                    size += run_size
-                run, run_size, first_id, split, anchor = [], 0, {}, False, row[0]
-                if size > SHARD:
-                    yield from found()
-            if first_id.setdefault(row[3], row[1]) < row[1]:
-                covered.append((row[1], row[2], row[2] + len(row[3])))
-                continue
-            run.append(row)
-            run_size += len(row[3])
-            if run_size > SHARD:
-                # The anchor fills a shard by itself and goes on in the next.
-                shard += run
-                run, run_size, first_id, split = [], 0, {}, True
-                yield from found()
-        if len(covered) > 100_000:
+        if batch.num_rows:
+            held.append(batch)
+            size += batch.column("piece").nbytes
+        if size > SHARD:
             yield from found()
-    if len(run) > 1 or split:
-        shard += run
-    yield from found()
+            held, size = [], 0
+    if held:
+        yield from found()
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,16 +210,15 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(0, batch.num_rows, 200):
             rows = batch.slice(i, 200)
-            anchor, ids, starts, pieces = [], [], [], []
-            for name, text, found in zip(*(rows.column(c).to_pylist() for c in ("id", "text", "found"))):
-                for hit in found:
-                    start = max(0, hit["at"] - LENGTH + GRAM)
-                    anchor.append(hit["anchor"])
-                    ids.append(name)
-                    starts.append(start)
-                    pieces.append(text[start:hit["at"] + LENGTH])
-            yield pa.RecordBatch.from_pydict({"anchor": pa.array(anchor, pa.int64()), "id": pa.array(ids, pa.int64()),
-                                              "start": pa.array(starts, pa.int32()), "piece": pa.array(pieces, pa.binary())})
+            found = rows.column("found")
+            hits, count = found.flatten(), pc.list_value_length(found).to_numpy()
+            at = hits.field("at").to_numpy()
+            start = np.maximum(at - (LENGTH - GRAM), 0)
+            places = zip(start.tolist(), (at + LENGTH).tolist())
+            pieces = [text[a:b] for text, n in zip(rows.column("text").to_pylist(), count.tolist()) for a, b in islice(places, n)]
+            yield pa.RecordBatch.from_arrays(
+                [hits.field("anchor"), pa.array(np.repeat(rows.column("id").to_numpy(), count)), pa.array(start, pa.int32()),
+                 pa.array(pieces, pa.binary())], ["anchor", "id", "start", "piece"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
