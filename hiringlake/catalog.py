@@ -244,6 +244,19 @@ def city_demand_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.city_demand_trend(spark, _layers(spark, source_dir).gold)
 
 
+def skill_salary_premium(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.skill_salary_premium(_layers(spark, source_dir).gold)
+
+
+def posting_lifespan_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.posting_lifespan_distribution(spark, _layers(spark, source_dir).gold)
+
+
+def crawl_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    lay = _layers(spark, source_dir)
+    return insights.crawl_gaps(lay.pages, lay.groups)
+
+
 def near_duplicate_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of current postings whose descriptions are nearly the same text."""
     postings = _layers(spark, source_dir).silver["silver_job_postings"]

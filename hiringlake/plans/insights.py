@@ -18,6 +18,7 @@ from hiringlake.operators.ranking import top_n_per_group
 from hiringlake.plans.gold import calendar, dim_date
 from hiringlake.plans.marts import MONTH, _distinct_job_kpis, job_levels_of
 from hiringlake.plans.silver import current_postings, silver_job_postings
+from hiringlake.sources.pages import data_elements
 
 
 def active_postings_daily(spark: SparkSession, silver: dict[str, DataFrame],
@@ -335,3 +336,73 @@ def city_name_conflicts(locations: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("city_name")).alias("names"), F.sum("_n").alias("occurrences"))
     return per_id.where(F.size("names") >= 2).select("api_city_id", "names",
                                                      F.col("occurrences").cast("bigint"))
+
+
+def skill_salary_premium(gold: dict[str, DataFrame]) -> DataFrame:
+    """Average top salary of postings that ask for a skill, against all others of the same level.
+
+    The others are the level's totals less the postings with the skill, so no posting is
+    joined to the skills that it lacks.
+    """
+    paid = gold["fct_job_postings"].where(F.col("salary_max").isNotNull()).select("job_id", "salary_max") \
+        .join(job_levels_of(gold), "job_id")
+    named = gold["fct_job_skills"].select("job_id", "skill_id") \
+        .join(gold["dim_skills"].select("skill_id", "skill_name"), "skill_id").select("job_id", "skill_name").distinct()
+    asked = paid.join(named, "job_id").groupBy("skill_name", "job_level").agg(
+        F.count(F.lit(1)).alias("postings_with"), F.sum("salary_max").alias("_with"))
+    levels = paid.groupBy("job_level").agg(F.count(F.lit(1)).alias("_postings"), F.sum("salary_max").alias("_all"))
+    others = F.col("_postings") - F.col("postings_with")
+    return asked.join(levels, "job_level").select(
+        "skill_name", "job_level", "postings_with",
+        (F.col("_with") / F.col("postings_with")).alias("avg_salary_with"),
+        others.alias("postings_without"),
+        F.when(others > 0, (F.col("_all") - F.col("_with")) / others).alias("avg_salary_without"),
+    ).withColumn("premium", F.col("avg_salary_with") - F.col("avg_salary_without"))
+
+
+def posting_lifespan_distribution(spark: SparkSession, gold: dict[str, DataFrame],
+                                  cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Spread of posting lifespans per posted month and function group name.
+
+    Postings are first counted per lifespan, so the ranking runs over a few counts a group
+    instead of its postings. A percentile is a lifespan that occurs, never one in between.
+    """
+    days, keys = F.col("job_lifespan_days"), [*MONTH, "group_job_function_name"]
+    cal = calendar(spark, cfg).select(F.col("date_key").alias("posted_date_key"), *MONTH)
+    counts = gold["fct_job_postings"].select("posted_date_key", "group_job_function_id", "job_lifespan_days") \
+        .join(cal, "posted_date_key") \
+        .join(gold["dim_group_job_functions"].select("group_job_function_id", "group_job_function_name"),
+              "group_job_function_id") \
+        .groupBy(*keys, "job_lifespan_days").agg(F.count(F.lit(1)).alias("postings")) \
+        .withColumn("known", F.when(days.isNotNull(), F.col("postings")).otherwise(0))
+    group = Window.partitionBy(*keys)
+    ranked = counts.withColumn("total", F.sum("known").over(group)).withColumn(
+        "upto", F.sum("known").over(group.orderBy(days.asc_nulls_first())))
+
+    def percentile(p: int) -> F.Column:
+        return F.min(F.when(F.col("upto") * 100 >= F.col("total") * p, days))
+
+    return ranked.groupBy(*keys).agg(
+        F.sum("postings").alias("postings"), F.sum("known").alias("with_lifespan"),
+        F.when(F.sum("known") > 0, F.sum(days * F.col("known")) / F.sum("known")).alias("avg_days"),
+        F.min(days).alias("min_days"), percentile(25).alias("p25_days"), percentile(50).alias("median_days"),
+        percentile(75).alias("p75_days"), percentile(90).alias("p90_days"), F.max(days).alias("max_days"))
+
+
+def crawl_gaps(pages: DataFrame, groups: DataFrame, page_size: int = 50) -> DataFrame:
+    """How far each load date's crawl of each function group came.
+
+    A full page means that another one follows, so a crawl that ends with one is unfinished.
+    """
+    elements = F.size(data_elements(F.col("body")))
+    sizes = pages.select("load_date", "group_id", "page_seq", F.when(elements >= 0, elements).alias("n")).distinct()
+    crawled = sizes.groupBy("load_date", "group_id").agg(
+        F.count(F.lit(1)).alias("pages"), F.count_if(F.col("n").isNull()).alias("unreadable_pages"),
+        F.sum("n").alias("postings"), F.max_by("n", "page_seq").alias("last"))
+    # Every group of the crawl list on every load date: both lists are short.
+    due = pages.select("load_date").distinct().crossJoin(F.broadcast(groups.select("group_id")))
+    found = due.join(crawled, ["load_date", "group_id"], "full")
+    status = F.when(F.col("pages").isNull(), "missing").when(F.col("unreadable_pages") > 0, "broken") \
+        .when(F.col("last") == page_size, "unfinished").otherwise("complete")
+    return found.select("load_date", "group_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in (
+        "pages", "unreadable_pages", "postings")], status.alias("status"))

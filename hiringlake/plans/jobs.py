@@ -8,6 +8,7 @@ job after a failure or a lost executor gives the same stored state.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -24,6 +25,8 @@ from hiringlake.plans.silver import SILVER_KEYS, SILVER_REFERENCES, build_silver
 from hiringlake.sources.pages import read_function_groups, sightings
 from hiringlake.sources.storage import Warehouse, ensure_checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 # Extract name -> its columns (after load_date), in the order written.
 EXTRACT_COLUMNS = {
     "companies": ["company_id", "company_name", "address"],
@@ -354,7 +357,7 @@ def nightly_refresh(spark: SparkSession, inputs: dict[str, DataFrame], wh: Wareh
                     upto: dt.date | None = None, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     """Ingest up to ``upto`` (default: newest load date), rebuild silver and gold, publish marts.
 
-    A failed stage stops the later ones, which report 'skipped'.
+    A failed stage stops the later ones, which report 'skipped'; its error is logged.
     """
     if upto is None:
         upto = inputs["search_pages"].agg(F.max("load_date")).first()[0]
@@ -367,6 +370,7 @@ def nightly_refresh(spark: SparkSession, inputs: dict[str, DataFrame], wh: Wareh
         results.append(("ingest", "ok", _sum(stored, "row_count")))
         ok = True
     except Exception:
+        log.exception("stage ingest failed")
         results.append(("ingest", "failed", 0))
         ok = False
     stages = [("silver", lambda: silver_rebuild(spark, wh, cfg)), ("gold", lambda: gold_build(spark, wh, cfg)),
@@ -380,6 +384,7 @@ def nightly_refresh(spark: SparkSession, inputs: dict[str, DataFrame], wh: Wareh
             results.append((stage, "failed" if res.failed else "ok", _sum(res.summary, "row_count")))
             ok = not res.failed
         except Exception:
+            log.exception("stage %s failed", stage)
             results.append((stage, "failed", 0))
             ok = False
     return spark.createDataFrame(results, NIGHTLY_SCHEMA)

@@ -46,29 +46,45 @@ POSTING = T.StructType(
 )
 RESPONSE = T.StructType([T.StructField("data", T.ArrayType(POSTING))])
 
-# Response envelope probe: data kept as raw text to tell an array from anything else.
-_ENVELOPE = T.StructType([T.StructField("data", _S)])
+# The same response with each element of data kept as text.
+_OUTLINE = T.StructType([T.StructField("data", T.ArrayType(_S))])
 
 # One pass over the body. A JSON string token is matched whole (unrolled and
 # possessive, so long texts need no regex stack) and written back unchanged. A
 # number with a fraction or exponent is written back wrapped in quotes; the quote
 # character comes from group 3, which captures the next '"' ahead in a zero-width
 # lookahead, because a replacement cannot insert text conditionally. Outside
-# strings, digits only occur in numbers. Integers need no rewrite: the JSON reader
-# keeps their text as written. A float with no string after it anywhere in the
-# body keeps the reader's rendering.
-_TOKEN = r'(?=[-0-9"])(?:("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9]++[.eE][0-9.eE+-]*+)(?=[^"]*+(")))'
+# strings, digits only occur in numbers. Integers other than -0 need no rewrite: the
+# JSON reader keeps their text as written.
+_TOKEN = r'(?=[-0-9"])(?:("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9]++[.eE][0-9.eE+-]*+|-0)(?=[^"]*+(")))'
 
 
 def quote_json_numbers(body: Column) -> Column:
-    """Rewrite every non-integer JSON number as a JSON string holding its literal text."""
-    return F.regexp_replace(body, _TOKEN, "$1$3$2$3")
+    """Rewrite every JSON number that the reader would alter as a string holding its literal text."""
+    # The added quote serves numbers that no string follows, and goes again.
+    quoted = F.regexp_replace(F.concat(body, F.lit('"')), _TOKEN, "$1$3$2$3")
+    return F.left(quoted, F.length(quoted) - 1)
+
+
+def _data(body: Column, schema: T.StructType) -> Column:
+    """The ``data`` array of a body that is one JSON object and nothing else, else NULL.
+
+    The reader stops after the first value and would miss what follows it, so the body is read as
+    the only element of an array.
+    """
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    # A lambda names the parsed values, which are used twice but parsed once.
+    return F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0))["data"]))[0]
+
+
+def data_elements(body: Column) -> Column:
+    """The elements of a response's ``data`` as text; NULL when the body is not an object with a data array."""
+    return _data(quote_json_numbers(body), _OUTLINE)
 
 
 def is_data_array(body: Column) -> Column:
     """True when the body is a JSON object whose ``data`` member is an array."""
-    env = F.from_json(body, _ENVELOPE)
-    return F.coalesce(F.ltrim(env["data"]).startswith("["), F.lit(False))
+    return data_elements(body).isNotNull()
 
 
 # The same rule in SQL over a ``group_feed`` view (DuckDB dialect), used to check the job.
@@ -116,14 +132,19 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """Explode saved responses into posting sightings, one row per data element.
 
     Keeps load_date, page_seq, group_id and adds hit_pos (0-based) and the parsed
-    posting as ``p``. Bodies that are not an object with a data array give no rows.
+    posting as ``p``. Bodies that are not an object with a data array give no rows; an
+    element that is not an object gives a row without fields.
     Repeated page rows are not removed here: every downstream aggregate is
     insensitive to exact copies, so the dedup shuffle is paid only where a query
     returns sightings themselves.
     """
+    body = F.col("body")
+    # An element that is no posting makes the reader give up the whole page; such a page is read
+    # again element by element.
+    one_by_one = F.transform(data_elements(body), lambda element: F.from_json(element, POSTING))
     parsed = pages.select(
         "load_date", "page_seq", "group_id",
-        F.from_json(quote_json_numbers(F.col("body")), RESPONSE)["data"].alias("data"),
+        F.coalesce(_data(quote_json_numbers(body), RESPONSE), one_by_one).alias("data"),
     )
     # The outer form keeps the optimizer from inferring a size(from_json(...)) filter
     # and pushing it below the repartition, which would parse every body twice.
