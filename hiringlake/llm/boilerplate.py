@@ -2,18 +2,23 @@
 
 A line's spread is the number of distinct sites that have it. HyperLogLog sketches, merged by
 aggregation, estimate it for every line that occurs often enough; lines whose estimate is near the
-threshold get an exact count. Everything runs as DataFrame expressions, aggregates and joins.
+threshold get an exact count. Near copies of one document share lines too, but as its content, so
+these lines stay in them. Everything runs as DataFrame expressions, aggregates and joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SITES = 8
 #: Relative distance from the threshold within which an estimate is replaced by an exact count;
 #: seven standard errors of a sketch with 2^10 registers.
 NEAR = 0.25
+#: Documents with at least this share of common word shingles are near copies. It lies below the 0.8
+#: at which documents count as similar, by about three standard errors of an estimate from a sample.
+COPY = 0.7
+SAMPLE, SHINGLE = 128, 5
 
 
 def _lines(docs: DataFrame, text: str, site: str) -> DataFrame:
@@ -40,17 +45,35 @@ def shared_lines(docs: DataFrame, text: str = "text", site: str = "source", min_
     return often.join(sure.unionByName(exact.select("hash")), "hash", "left_semi").select("hash", "first_doc")
 
 
+def _samples(docs: DataFrame, text: str) -> DataFrame:
+    """(id, sample): the smallest hashes of each document's word shingles, all of them in a short text."""
+    words = docs.select(F.col("doc_id").alias("id"), F.transform(F.split(F.lower(F.col(text)), r"\s+"), lambda w: F.hash(w)).alias("w"))
+    shingles = F.transform("w", lambda w, i: F.hash(w, *[F.get("w", i + k) for k in range(1, SHINGLE)]))
+    return words.select("id", F.slice(F.sort_array(F.array_distinct(shingles)), 1, SAMPLE).alias("sample"))
+
+
+def _near_copy(a: str, b: str) -> Column:
+    """Whether two samples come from near copies: the smallest hashes of both texts together, and how many both have."""
+    lowest = F.slice(F.sort_array(F.array_union(a, b)), 1, SAMPLE)
+    return F.size(F.array_intersect(lowest, F.array_intersect(a, b))) >= COPY * F.size(lowest)
+
+
 def without_shared_lines(docs: DataFrame, text: str = "text", site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """The documents without boilerplate lines, and ``removed_lines``, how many each has lost.
 
     The document with the smallest id keeps a shared line, so no content is lost altogether, and a
-    document copied to many sites survives. A document of which nothing would be left is a copy, not
-    boilerplate, and stays whole for document deduplication. Other lines keep their order and bytes.
+    document copied to many sites survives. Its near copies keep the line as well, and a document of
+    which nothing would be left stays whole: they are copies, not boilerplate, and document
+    deduplication has to find them. Other lines keep their order and bytes.
     Texts without such lines, null and empty ones included, stay as they are.
     """
     shared = shared_lines(docs, text, site, min_sites)
-    hits = (_lines(docs, text, site).join(shared, "hash").where(F.col("doc_id") != F.col("first_doc"))
-            .groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("hash").alias("drop")))
+    pairs = (_lines(docs, text, site).join(shared, "hash").where(F.col("doc_id") != F.col("first_doc"))
+             .groupBy(F.col("doc_id").alias("id"), "first_doc").agg(F.collect_set("hash").alias("hashes")))
+    samples = _samples(docs, text)
+    first = samples.join(shared.select(F.col("first_doc").alias("id")).distinct(), "id", "left_semi")
+    hits = (pairs.join(samples, "id").join(first.select(F.col("id").alias("first_doc"), F.col("sample").alias("first_sample")), "first_doc")
+            .where(~_near_copy("sample", "first_sample")).groupBy("id").agg(F.flatten(F.collect_list("hashes")).alias("drop")))
     lines = F.split(F.col(text), "\n")
     kept = F.filter(lines, lambda x: ~F.array_contains("drop", F.xxhash64(F.trim(x))))
     joined = docs.join(hits, F.col("doc_id") == F.col("id"), "left")
