@@ -28,6 +28,8 @@ TEMPLATES = {
     "mpl": ("subject to the terms of the mozilla public license v 2 0", ("mozilla public license",)),
     "proprietary": ("all rights reserved no part may be reproduced without permission", ("all rights reserved",)),
 }
+#: (label, wording) of all that is looked up: the usual wordings, and each phrase as a notice of its own.
+NOTICES = [(label, words) for label, (wording, phrases) in TEMPLATES.items() for words in dict.fromkeys((wording, *phrases))]
 #: Every phrase above has one of these in it.
 ANCHORS = "(?i)licens|commons|reserved|redistribution"
 LOOKUPS = 8
@@ -59,16 +61,16 @@ def licence_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Word count, phrase places, labels and a score for every document.
 
     Words are runs of ASCII letters, digits and non-ASCII characters; a null text has none. The
-    score is the best share of a template's word weight found in place (1 for a whole phrase in
-    ``PHRASES``); templates with a share of ``least`` and a key phrase add their label. Ids must be
+    score is the best share of a notice's word weight found in place (1 for a whole phrase in
+    ``PHRASES``); notices with a share of ``least`` and a key phrase add their label. Ids must be
     unique; other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     counted = texts.select("id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
 
-    index = _literal_rows(spark, [f"('{label}', '{word}', {place})" for label, (wording, _) in TEMPLATES.items()
-                                  for place, word in enumerate(wording.split())], ["label", "word", "at"])
+    index = _literal_rows(spark, [f"({notice}, '{label}', '{word}', {place})" for notice, (label, wording) in enumerate(NOTICES)
+                                  for place, word in enumerate(wording.split())], ["notice", "label", "word", "at"])
     # Only documents with such a word can get a label, so only these are opened up into words.
     ensure_checkpoint_dir(spark)
     opened = (texts.where(F.col("text").rlike(ANCHORS)).select("id", _text("text").alias("t"))
@@ -76,27 +78,29 @@ def licence_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     places = _places(opened, PHRASES).groupBy("id").agg(
         F.count("*").alias("n_base"), F.min("place").alias("first_word"), F.max("place").alias("last_word"), F.collect_set("label").alias("base"))
 
-    vocabulary = sorted({w for wording, _ in TEMPLATES.values() for w in wording.split()})
+    vocabulary = sorted({w for _, wording in NOTICES for w in wording.split()})
     hits = opened.select("id", F.posexplode("words").alias("place", "word")).where(F.col("word").isin(vocabulary))
-    # Weight of a licence word: how few of these documents have it.
-    seen = hits.groupBy("word").agg(F.count_distinct("id").alias("df"))
-    total = F.sum("df").over(Window.partitionBy())
-    weights = seen.select("word", F.log1p(total / F.col("df")).alias("idf"))
+    # Weight of a licence word: how few of all documents have it, and most if none has. Each document
+    # has the empty word, so the largest count is the number of documents.
+    known = F.array_intersect(F.split(F.trim(_text("text")), " "), F.array(*map(F.lit, vocabulary)))
+    seen = texts.select(F.explode(F.array_union(F.array(F.lit("")), known)).alias("word")).groupBy("word").agg(F.count("*").alias("df"))
+    total = F.max("df").over(Window.partitionBy())
+    weights = (_literal_rows(spark, [f"('{word}')" for word in ["", *vocabulary]], ["word"]).join(seen, "word", "left")
+               .select("word", F.log1p(total / (1 + F.coalesce("df", F.lit(0)))).alias("idf")).checkpoint())
     weighted = hits.join(F.broadcast(weights), "word")
     rare = weighted.groupBy("id").agg(F.slice(F.sort_array(F.collect_set(F.struct("idf", "word")), asc=False), 1, LOOKUPS)["word"].alias("rare"))
     votes = (weighted.join(rare, "id").where(F.array_contains("rare", F.col("word")))
-             .join(F.broadcast(index), "word").groupBy("id", "label", (F.col("place") - F.col("at")).alias("start"))
+             .join(F.broadcast(index), "word").groupBy("id", "notice", (F.col("place") - F.col("at")).alias("start"))
              .agg(F.sum("idf").alias("votes")))
-    starts = votes.groupBy("id", "label").agg(F.max_by("start", F.struct("votes", "start")).alias("start"))
-    whole = index.join(F.broadcast(weights), "word", "left").groupBy("label").agg(
-        F.sum(F.coalesce("idf", F.lit(0.0))).alias("all"))
+    starts = votes.groupBy("id", "notice").agg(F.max_by("start", F.struct("votes", "start")).alias("start"))
+    whole = index.join(F.broadcast(weights), "word").groupBy("notice", "label").agg(F.sum("idf").alias("all"))
     in_place = (weighted.join(F.broadcast(index), "word").withColumn("start", F.col("place") - F.col("at"))
-                .join(starts, ["id", "label", "start"]).groupBy("id", "label").agg(F.sum("idf").alias("found")))
+                .join(starts, ["id", "notice", "start"]).groupBy("id", "notice").agg(F.sum("idf").alias("found")))
     has_key = F.lit(False)
     for label, (_, ks) in TEMPLATES.items():
         for key in ks:
             has_key = has_key | ((F.col("label") == label) & F.contains("t", F.lit(f" {key} ")))
-    matched = (in_place.join(F.broadcast(whole), "label").withColumn("share", F.col("found") / F.col("all"))
+    matched = (in_place.join(F.broadcast(whole), "notice").withColumn("share", F.round(F.col("found") / F.col("all"), 9))
                .where(F.col("share") >= least).join(opened.select("id", "t"), "id").where(has_key)
                .groupBy("id").agg(F.collect_set("label").alias("more"), F.max("share").alias("share")))
     none = F.array().cast("array<string>")
