@@ -1,9 +1,9 @@
 """Licence scan of documents through a positional index of licence templates.
 
-The index lists the word positions of every template. A document is looked up by its rarest
-licence words; each hit votes for a template at the place where the template would start, so hits
-that agree on relative position add up. A template counts when its key phrases stand in the
-document word for word. Everything runs as DataFrame expressions and joins.
+The index lists the word positions of every template. A document is looked up by each template's
+rarest words; every place of such a word is a hit and gives a place where the template would start.
+There, the words that agree on relative position add up. A template counts when its key phrases stand
+in the document word for word. Everything runs as DataFrame expressions and joins.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ TEMPLATES = {
 NOTICES = [(label, words) for label, (wording, phrases) in TEMPLATES.items() for words in dict.fromkeys((wording, *phrases))]
 #: Every phrase above has one of these in it.
 ANCHORS = "(?i)licens|commons|reserved|redistribution"
-LOOKUPS = 8
 SPLIT = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -87,21 +86,22 @@ def licence_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     total = F.max("df").over(Window.partitionBy())
     weights = (_literal_rows(spark, [f"('{word}')" for word in ["", *vocabulary]], ["word"]).join(seen, "word", "left")
                .select("word", F.log1p(total / (1 + F.coalesce("df", F.lit(0)))).alias("idf")).checkpoint())
-    weighted = hits.join(F.broadcast(weights), "word")
-    rare = weighted.groupBy("id").agg(F.slice(F.sort_array(F.collect_set(F.struct("idf", "word")), asc=False), 1, LOOKUPS)["word"].alias("rare"))
-    votes = (weighted.join(rare, "id").where(F.array_contains("rare", F.col("word")))
-             .join(F.broadcast(index), "word").groupBy("id", "notice", (F.col("place") - F.col("at")).alias("start"))
-             .agg(F.sum("idf").alias("votes")))
-    starts = votes.groupBy("id", "notice").agg(F.max_by("start", F.struct("votes", "start")).alias("start"))
-    whole = index.join(F.broadcast(weights), "word").groupBy("notice", "label").agg(F.sum("idf").alias("all"))
-    in_place = (weighted.join(F.broadcast(index), "word").withColumn("start", F.col("place") - F.col("at"))
-                .join(starts, ["id", "notice", "start"]).groupBy("id", "notice").agg(F.sum("idf").alias("found")))
+    # A notice's rarest words, so many that the others weigh less than ``least`` of it: each place where
+    # it can reach that share has one of them.
+    notice = Window.partitionBy("notice")
+    rarer = F.sum("idf").over(notice.orderBy(F.desc("idf"), "at").rowsBetween(Window.unboundedPreceding, -1))
+    index = (index.join(F.broadcast(weights), "word").withColumn("all", F.sum("idf").over(notice))
+             .withColumn("rare", F.coalesce(rarer, F.lit(0.0)) <= (1 - least) * F.col("all") + 1e-6).checkpoint())
+    placed = (hits.join(F.broadcast(index), "word")
+              .select("id", "notice", "label", (F.col("place") - F.col("at")).alias("start"), "idf", "all", "rare"))
+    starts = placed.where("rare").select("id", "notice", "start").distinct()
+    in_place = (placed.join(starts, ["id", "notice", "start"], "left_semi").groupBy("id", "notice", "label", "start")
+                .agg(F.round(F.sum("idf") / F.first("all"), 9).alias("share")))
     has_key = F.lit(False)
     for label, (_, ks) in TEMPLATES.items():
         for key in ks:
             has_key = has_key | ((F.col("label") == label) & F.contains("t", F.lit(f" {key} ")))
-    matched = (in_place.join(F.broadcast(whole), "notice").withColumn("share", F.round(F.col("found") / F.col("all"), 9))
-               .where(F.col("share") >= least).join(opened.select("id", "t"), "id").where(has_key)
+    matched = (in_place.where(F.col("share") >= least).join(opened.select("id", "t"), "id").where(has_key)
                .groupBy("id").agg(F.collect_set("label").alias("more"), F.max("share").alias("share")))
     none = F.array().cast("array<string>")
     base, more = F.coalesce("base", none), F.coalesce("more", none)

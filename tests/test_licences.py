@@ -18,3 +18,7 @@ def _labels(spark, texts: list[str]) -> list[str]:
 def test_short_notices_keep_their_label_beside_long_ones(spark):
     short = ["Our story. All rights reserved.", "Licensed under CC BY 4.0", "Code under the BSD license", "Nothing reserved here"]
     assert _labels(spark, short + list(FULL.values())) == ["proprietary", "cc-by", "bsd", "", *FULL]
+
+
+def test_every_notice_of_a_file_is_found(spark):
+    assert _labels(spark, [" ".join(FULL.values()), *FULL.values()]) == ["bsd,cc-by,mpl,proprietary", *FULL]
