@@ -2,6 +2,7 @@
 
 Texts with equal shingle sets are collapsed first. The rest meet in blocks of equal MinHash
 signatures; a pair at the threshold of 0.8 shares no block with a probability under 1e-8.
+Large blocks are cut into tiles, and each two tiles are searched together, apart from the others.
 Within a block, shingles are hashed into groups and each text becomes the point of its group
 counts. An R-tree over these points rules pairs out by the sum of coordinate minima, which
 bounds their overlap; survivors are verified on the shingle sets. Only links that join two
@@ -26,6 +27,8 @@ BANDS, ROWS = 36, 4
 _HASHES = np.random.default_rng(5).integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _JOINERS = np.random.default_rng(6).integers(0, 2**63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 LEAF = 32
+#: Texts and shingles of a tile, so that two tiles fit into the memory of one task.
+TILE, TILE_SHINGLES = 4096, 4_000_000
 
 
 def _band_keys(shingles: np.ndarray) -> np.ndarray:
@@ -136,6 +139,19 @@ def _block_links(percent: int):
     return links
 
 
+def tiled(members: DataFrame, tile: int = TILE, shingles: int = TILE_SHINGLES) -> DataFrame:
+    """(id, key) of the groups to search, from (id, key, members, shingles) with the totals of each block.
+
+    A small block is one group. Of a larger one, each two tiles are a group, so any two texts meet.
+    """
+    tiles = F.ceil(F.greatest(F.col("members") / tile, F.col("shingles") / shingles)).cast("long")
+    own = F.pmod(F.xxhash64("id"), F.col("tiles"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1), lambda x: x != F.col("own"))
+    pairs = F.transform(others, lambda x: F.xxhash64("key", F.least(x, "own"), F.greatest(x, "own")))
+    return (members.withColumn("tiles", tiles).withColumn("own", own)
+            .select("id", F.explode(F.when(F.col("tiles") > 1, pairs).otherwise(F.array("key"))).alias("key")))
+
+
 def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        size: int = 5, percent: int = 80) -> DataFrame:
     """(id, n_shingles, component_id) of every document.
@@ -151,11 +167,11 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sketches = texts.mapInArrow(_sketches(size), "id long, n long, digest binary, keys array<long>").checkpoint()
     groups = sketches.where("n > 0").groupBy("digest").agg(F.min("id").alias("rep"))
     keyed = (sketches.join(groups.select(F.col("rep").alias("id")), "id", "left_semi")
-             .select("id", F.explode("keys").alias("key")))
+             .select("id", "n", F.explode("keys").alias("key")))
     # Blocks with equal members are searched once.
-    blocks = (keyed.groupBy("key").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("id")).alias("who"))
-              .where("members > 1").groupBy("members", "who").agg(F.min("key").alias("key")).select("key"))
-    members = keyed.join(blocks, "key", "left_semi").checkpoint()
+    blocks = (keyed.groupBy("key").agg(F.count("*").alias("members"), F.sum("n").alias("shingles"), F.bit_xor(F.xxhash64("id")).alias("who"))
+              .where("members > 1").groupBy("members", "shingles", "who").agg(F.min("key").alias("key")))
+    members = tiled(keyed.join(blocks, "key")).checkpoint()
     sets = (texts.join(members.select("id").distinct(), "id", "left_semi")
             .mapInArrow(_sets(size), "id long, shingles binary"))
     links = (members.join(sets, "id").repartition("key").sortWithinPartitions("key", "id")
