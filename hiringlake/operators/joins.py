@@ -28,3 +28,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, tasks: int = 32) -> DataFrame:
+    """``rows`` left-joined with ``table``, which has one row per ``key``, however many rows share a key.
+
+    Rows of one key are dealt over up to ``tasks`` groups by a hash of ``spread_by``, and the table's
+    row is copied once for each group that exists, so a key that holds a third of all rows is no
+    third of the work of one task. NULL keys find nothing.
+    """
+    dealt = rows.withColumn("_deal", F.pmod(F.xxhash64(spread_by), F.lit(tasks)))
+    copies = dealt.where(F.col(key).isNotNull()).select(key, "_deal").distinct().join(table, key)
+    return dealt.join(copies, [key, "_deal"], "left").drop("_deal")
