@@ -343,6 +343,26 @@ def incremental_silver_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge_day(spark, wh, d)
 
 
+def late_pages_catchup(spark: SparkSession, source_dir: str, late: DataFrame | None = None) -> DataFrame:
+    """Store bronze and silver without the ``late`` pages, then take these in and carry the change on.
+
+    ``late`` has the ``page_seq`` of the late pages; by default, each group's first page.
+    """
+    from hiringlake.plans.incremental import catch_up
+
+    inputs = read_inputs(spark, source_dir)
+    pages = inputs["search_pages"]
+    if late is None:
+        late = pages.groupBy("group_id").agg(F.min("page_seq").alias("page_seq"))
+    late = late.select("page_seq").distinct()
+    wh = _warehouse(spark)
+    jobs.ingest(spark, {**inputs, "search_pages": pages.join(late, "page_seq", "left_anti")}, wh)
+    jobs.silver_rebuild(spark, wh)
+    # One row for each load date.
+    dates = [r[0] for r in pages.join(late, "page_seq", "left_semi").select("load_date").distinct().orderBy("load_date").collect()]
+    return catch_up(spark, inputs, wh, dates)
+
+
 # -- streaming ---------------------------------------------------------------------------
 def streaming_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the saved pages into bronze; returns per-date row counts of the ten

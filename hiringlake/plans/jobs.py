@@ -107,9 +107,9 @@ def quarantine(pages: DataFrame, s: DataFrame) -> DataFrame:
 
 
 def ingest(spark: SparkSession, inputs: dict[str, DataFrame], wh: Warehouse, upto: dt.date | None = None,
-           rerun: dt.date | None = None) -> DataFrame:
-    """Ingest every load date up to ``upto`` that is new or has other pages than when it was
-    ingested; also redo ``rerun``.
+           rerun: dt.date | None = None, only: list[dt.date] | None = None) -> DataFrame:
+    """Ingest every load date up to ``upto`` (or of ``only``) that is new or has other pages than when
+    it was ingested; also redo ``rerun``.
 
     The dates to do are processed as one set: extracts are computed for all of
     them in one plan and each bronze table is written once, replacing exactly
@@ -127,6 +127,8 @@ def ingest(spark: SparkSession, inputs: dict[str, DataFrame], wh: Warehouse, upt
         state = state.join(stored, ["load_date", "pages", "digest"], "left_anti")
     if upto is not None:
         state = state.where(F.col("load_date") <= F.lit(upto))
+    if only is not None:
+        state = state.where(F.col("load_date").isin(only))
     # One row per load date.
     todo = sorted({r[0] for r in state.select("load_date").collect()} | ({rerun} if rerun else set()))
     if not todo:
@@ -235,15 +237,20 @@ def foreign_key_report(spark: SparkSession, tables: dict[str, DataFrame | None])
     return _union(rows)
 
 
+def store_silver(wh: Warehouse, bronze: dict[str, DataFrame], cfg: WarehouseConfig = DEFAULT_CONFIG) -> None:
+    """Build the twelve silver tables from bronze rows and store them, with the newest load date in them."""
+    for name, df in build_silver(bronze, cfg).items():
+        wh.replace_keyed(df, SILVER_KEYS[name][0], "silver", name)
+    wh.replace(bronze["job_postings"].agg(F.max("load_date").alias("newest")), "silver_state")
+
+
 def silver_rebuild(spark: SparkSession, wh: Warehouse, cfg: WarehouseConfig = DEFAULT_CONFIG) -> RunResult:
     """Rebuild the twelve silver tables from all bronze, replace them, check keys and references.
 
     Returns per table: row_count, pk_violations and fk_violations; the run is failed
     when any is non-zero. The key and reference reports are stored beside silver.
     """
-    silver = build_silver(bronze_history(wh), cfg)
-    for name, df in silver.items():
-        wh.replace(df, "silver", name)
+    store_silver(wh, bronze_history(wh), cfg)
     stored = {name: wh.silver(name) for name in SILVER_KEYS}
     pk = primary_key_report(spark, stored)
     fk = foreign_key_report(spark, stored)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -47,6 +47,11 @@ def as_text(df: DataFrame, keep: tuple[str, ...] = ("load_date",)) -> DataFrame:
     return df.select(*[F.col(c) if c in keep else F.col(c).cast("string").alias(c) for c in df.columns])
 
 
+def key_bucket(key: str, buckets: int) -> Column:
+    """The bucket of a keyed table that holds a key."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 class Warehouse:
     """Paths and read/write helpers of one warehouse root."""
 
@@ -55,6 +60,9 @@ class Warehouse:
         self.root = root.rstrip("/")
         # Files written per date partition (``spark.hiringlake.filesPerDate``, default 4).
         self.files_per_date = files_per_date or int(spark.conf.get("spark.hiringlake.filesPerDate", "4"))
+        # Buckets of a keyed table (``spark.hiringlake.keyBuckets``, default 8): a change rewrites the
+        # buckets of its keys, so a table should have enough of them for each to suit one task.
+        self.key_buckets = int(spark.conf.get("spark.hiringlake.keyBuckets", "8"))
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -94,6 +102,42 @@ class Warehouse:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition).parquet(self.path(*parts)))
 
+    def _write_buckets(self, df: DataFrame, key: str, buckets: int, mode: str, only: set[int] | None, *parts: str) -> None:
+        rows = df.withColumns({"key_buckets": F.lit(buckets), "key_bucket": key_bucket(key, buckets)})
+        (rows.repartition(buckets, "key_bucket").write.mode("overwrite").option("partitionOverwriteMode", mode)
+         .partitionBy("key_buckets", "key_bucket").parquet(self.path(*parts)))
+        # A bucket that lost all its rows, and a table without rows, are files without rows.
+        filled = {r[0] for r in rows.select("key_bucket").distinct().collect()} if only else set()
+        for bucket in (only - filled if only else {0} if self.read_or_none(*parts) is None else set()):
+            df.limit(0).write.mode("overwrite").parquet(
+                self.path(*parts, f"key_buckets={buckets}", f"key_bucket={bucket}"))
+
+    def replace_keyed(self, df: DataFrame, key: str, *parts: str) -> None:
+        """Replace a whole table, stored in buckets by a hash of ``key`` for :meth:`replace_keys`."""
+        self._write_buckets(df, key, self.key_buckets, "static", None, *parts)
+
+    def read_keyed(self, *parts: str) -> DataFrame | None:
+        df = self.read_or_none(*parts)
+        return None if df is None else df.drop("key_buckets", "key_bucket")
+
+    def replace_keys(self, touched: DataFrame, fresh: DataFrame, key: str, *parts: str) -> None:
+        """Put ``fresh`` in the place of all stored rows whose ``key`` is in ``touched``.
+
+        Only the buckets that hold touched keys are read and rewritten.
+        """
+        stored = self.read(*parts)
+        first = stored.select("key_buckets").first()
+        buckets = first[0] if first else self.key_buckets
+        # At most one row for each bucket.
+        hit = {r[0] for r in touched.select(key_bucket(key, buckets)).distinct().collect()}
+        if not hit:
+            return
+        kept = stored.where(F.col("key_bucket").isin(sorted(hit))).drop("key_buckets", "key_bucket").join(
+            touched.select(key), key, "left_anti")
+        # The rows come from the files that the write replaces.
+        rows = kept.unionByName(fresh).select(*fresh.columns).checkpoint()
+        self._write_buckets(rows, key, buckets, "dynamic", hit, *parts)
+
     def date_layout(self, df: DataFrame) -> DataFrame:
         """Rows of one load date spread over ``files_per_date`` hash buckets.
 
@@ -123,7 +167,7 @@ class Warehouse:
         self.replace_partitions(as_text(df), "load_date", "bronze", table)
 
     def silver(self, table: str) -> DataFrame | None:
-        return self.read_or_none("silver", table)
+        return self.read_keyed("silver", table)
 
     def gold(self, table: str) -> DataFrame | None:
         return self.read_or_none("gold", table)

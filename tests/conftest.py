@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         .appName("hiringlake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "8g")
         .config("spark.checkpoint.dir", str(checkpoints))
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
