@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hiringlake.config import DEFAULT_CONFIG
 from hiringlake.operators.similarity import near_duplicate_pairs
 from hiringlake.plans import extracts as ex
-from hiringlake.plans import insights, jobs, marts
+from hiringlake.plans import coverage, insights, jobs, marts, vacancies
 from hiringlake.plans.gold import dim_job
 from hiringlake.plans.layers import Layers, read_inputs
 from hiringlake.sources.storage import Warehouse, default_warehouse_root
@@ -257,6 +257,21 @@ def crawl_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.crawl_gaps(lay.pages, lay.groups)
 
 
+def untagged_skill_mentions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.untagged_skill_mentions(_layers(spark, source_dir).silver)
+
+
+def vacancy_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings of one opening gathered into one vacancy."""
+    silver = _layers(spark, source_dir).silver
+    return vacancies.vacancy_clusters(silver["silver_job_postings"], silver["silver_job_timelife"])
+
+
+def mart_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why postings are missing from each mart and from the training table."""
+    return coverage.mart_coverage(_layers(spark, source_dir).gold)
+
+
 def near_duplicate_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of current postings whose descriptions are nearly the same text."""
     postings = _layers(spark, source_dir).silver["silver_job_postings"]

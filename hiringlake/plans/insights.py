@@ -14,6 +14,7 @@ from hiringlake.config import DEFAULT_CONFIG, WarehouseConfig
 from hiringlake.functions.salary import is_vnd, salary_amount
 from hiringlake.functions.text import normalize_text
 from hiringlake.operators.joins import bounded_broadcast
+from hiringlake.operators.phrases import find_phrases
 from hiringlake.operators.ranking import top_n_per_group
 from hiringlake.plans.gold import calendar, dim_date
 from hiringlake.plans.marts import MONTH, _distinct_job_kpis, job_levels_of
@@ -406,3 +407,18 @@ def crawl_gaps(pages: DataFrame, groups: DataFrame, page_size: int = 50) -> Data
         .when(F.col("last") == page_size, "unfinished").otherwise("complete")
     return found.select("load_date", "group_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in (
         "pages", "unreadable_pages", "postings")], status.alias("status"))
+
+
+def untagged_skill_mentions(silver) -> DataFrame:
+    """Skill names that a posting's text mentions but none of its linked skills has.
+
+    One row per job_id and skill_name, with the fields that mention it.
+    """
+    skills = silver["silver_skills"].select("skill_id", "skill_name")
+    texts = silver["silver_job_postings"].select(
+        "job_id", normalize_text("title").alias("in_title"), F.col("job_description").alias("in_description"),
+        F.col("job_requirement").alias("in_requirement"))
+    mentions = find_phrases(texts, "job_id", ["in_title", "in_description", "in_requirement"], skills, "skill_name")
+    linked = silver["silver_job_skills"].join(skills, "skill_id").select("job_id", F.col("skill_name").alias("phrase"))
+    return mentions.join(linked, ["job_id", "phrase"], "left_anti").select(
+        "job_id", F.col("phrase").alias("skill_name"), "in_title", "in_description", "in_requirement")
