@@ -8,18 +8,23 @@ when none fits whole, one is cut to fill the sequence.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiringlake.llm.words import Memo
 
-#: Token ids of words by tokenizer; a worker process keeps them from task to task.
+#: Words whose token ids a worker process remembers, about 200 bytes each.
+KNOWN_WORDS = 500_000
+#: Token ids of words by tokenizer, kept from task to task.
 _KNOWN: dict[str, Memo] = {}
 
 SCHEMA = ("id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -151,6 +156,44 @@ def pack_tokens(examples: DataFrame, tokens: int = 2048, pieces: int = 1024, los
     return examples.select("id", "token_ids", "loss_from").mapInArrow(pack, SCHEMA)
 
 
+def word_encoder(spec: str) -> Callable[[bytes], bytes]:
+    """Token ids of one word, as little-endian unsigned 32-bit integers.
+
+    Most of the time of encoding a short text goes into steps that leave plain words as they are. For
+    tokenizers that lower letters, split by a pattern and map bytes to characters, words of Latin
+    letters, digits and signs take these steps here and go straight to the model.
+    """
+    from tokenizers import Tokenizer
+
+    tokenizer, settings = Tokenizer.from_str(spec), json.loads(spec)
+    steps = [(settings.get(part) or {}).get(name, []) for part, name in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+    kinds = [[step["type"] for step in part] for part in steps]
+
+    def in_full(word: bytes) -> bytes:
+        return np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+
+    if kinds != [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]] or not steps[1][0]["invert"]:
+        return in_full
+    runs = regex.compile(steps[1][0]["pattern"]["Regex"])
+    # Printable bytes stand for themselves; the others follow from character 256 on.
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    letters = [chr(b if b in shown else next(hidden)) for b in range(256)]
+    # Characters without decomposed forms or special lower case; '<' may begin a special token.
+    plain = re.compile("[!-;=-~\u00a1-\u012f\u0131-\u017e]+")
+    model = tokenizer.model
+
+    def directly(word: bytes) -> bytes:
+        text = word.decode()
+        if not plain.fullmatch(text):
+            return in_full(word)
+        ids = [token.id for run in runs.findall(text.lower())
+               for token in model.tokenize(run if run.isascii() else "".join(letters[b] for b in run.encode()))]
+        return np.array(ids, "<u4").tobytes()
+
+    return directly
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 1,
              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``token_ids`` and ``loss_from`` = 0 of every document, for :func:`pack_tokens`.
@@ -163,12 +206,9 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 1,
         spec = f.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
         if spec not in _KNOWN:
-            tokenizer = Tokenizer.from_str(spec)
             _KNOWN.clear()
-            _KNOWN[spec] = Memo(lambda w: np.array(tokenizer.encode(w.decode(), add_special_tokens=False).ids, "<u4").tobytes(), 1_500_000)
+            _KNOWN[spec] = Memo(word_encoder(spec), KNOWN_WORDS)
         known = _KNOWN[spec]
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
