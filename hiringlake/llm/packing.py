@@ -27,6 +27,7 @@ KNOWN_WORDS = 500_000
 #: Token ids of words by tokenizer, kept from task to task.
 _KNOWN: dict[str, Memo] = {}
 
+Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 SCHEMA = ("id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
           "token_ids binary")
 
@@ -123,15 +124,8 @@ class Packer:
         return done
 
 
-def pack_tokens(examples: DataFrame, tokens: int = 2048, pieces: int = 1024, loss_tokens: int | None = None) -> DataFrame:
-    """Pieces of examples and their places in sequences, with their token ids.
-
-    ``examples`` has ``id`` (long), ``token_ids`` (little-endian unsigned 32-bit ids, as binary)
-    and ``loss_from`` (long, position of the first loss-bearing token). Every token lies in
-    exactly one piece. An example without tokens, or null ones, gives no row. Offsets run
-    gapless from 0 in each sequence. A retried task repeats its result when its rows come in
-    the same order again, as they do from stored tables.
-    """
+def _packing(tokens: int, pieces: int = 1024, loss_tokens: int | None = None) -> Batches:
+    """What a task does to pack batches of examples."""
     limits = (tokens, pieces, tokens if loss_tokens is None else loss_tokens)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +147,19 @@ def pack_tokens(examples: DataFrame, tokens: int = 2048, pieces: int = 1024, los
         packer.finish()
         yield placed()
 
-    return examples.select("id", "token_ids", "loss_from").mapInArrow(pack, SCHEMA)
+    return pack
+
+
+def pack_tokens(examples: DataFrame, tokens: int = 2048, pieces: int = 1024, loss_tokens: int | None = None) -> DataFrame:
+    """Pieces of examples and their places in sequences, with their token ids.
+
+    ``examples`` has ``id`` (long), ``token_ids`` (little-endian unsigned 32-bit ids, as binary)
+    and ``loss_from`` (long, position of the first loss-bearing token). Every token lies in
+    exactly one piece. An example without tokens, or null ones, gives no row. Offsets run
+    gapless from 0 in each sequence. A retried task repeats its result when its rows come in
+    the same order again, as they do from stored tables.
+    """
+    return examples.select("id", "token_ids", "loss_from").mapInArrow(_packing(tokens, pieces, loss_tokens), SCHEMA)
 
 
 def word_encoder(spec: str) -> Callable[[bytes], bytes]:
@@ -194,14 +200,8 @@ def word_encoder(spec: str) -> Callable[[bytes], bytes]:
     return directly
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 1,
-             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id``, ``token_ids`` and ``loss_from`` = 0 of every document, for :func:`pack_tokens`.
-
-    ``tokenizer_file`` is a tokenizer that never joins text across white space, which lets each
-    distinct word be encoded once; it is read here and travels with the job. ``end_id`` closes
-    every document. A null text is an empty one.
-    """
+def _tokenizing(tokenizer_file: str, end_id: int = 1) -> Batches:
+    """What a task does to tokenize batches of ``id`` and ``text``."""
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = f.read()
 
@@ -217,13 +217,29 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 1,
                 [batch.column("id"), pa.array(ids, pa.binary()), pa.array(np.zeros(len(ids), np.int64))],
                 ["id", "token_ids", "loss_from"])
 
+    return encode
+
+
+def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 1,
+             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id``, ``token_ids`` and ``loss_from`` = 0 of every document, for :func:`pack_tokens`.
+
+    ``tokenizer_file`` is a tokenizer that never joins text across white space, which lets each
+    distinct word be encoded once; it is read here and travels with the job. ``end_id`` closes
+    every document. A null text is an empty one.
+    """
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).mapInArrow(
-        encode, "id long, token_ids binary, loss_from long")
+        _tokenizing(tokenizer_file, end_id), "id long, token_ids binary, loss_from long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, tokens: int = 2048) -> DataFrame:
-    """Documents tokenized and packed into sequences: see :func:`pack_tokens`."""
-    return pack_tokens(tokenize(docs, tokenizer_file), tokens).withColumnRenamed("id", "doc_id")
+    """Documents tokenized and packed into sequences: see :func:`tokenize` and :func:`pack_tokens`.
+
+    One worker does both, so that an executor needs half as many workers, each with its known words.
+    """
+    encode, pack = _tokenizing(tokenizer_file), _packing(tokens)
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(lambda batches: pack(encode(batches)), SCHEMA).withColumnRenamed("id", "doc_id")
 
 
 def _tokenizer_file() -> str:
