@@ -58,8 +58,9 @@ def _near_copy(a: str, b: str) -> Column:
     return F.size(F.array_intersect(lowest, F.array_intersect(a, b))) >= COPY * F.size(lowest)
 
 
-def without_shared_lines(docs: DataFrame, text: str = "text", site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """The documents without boilerplate lines, and ``removed_lines``, how many each has lost.
+def without_shared_lines(docs: DataFrame, text: str = "text", site: str = "source", min_sites: int = MIN_SITES,
+                         removed: str | None = "removed_lines") -> DataFrame:
+    """The documents without boilerplate lines, and in the column ``removed``, if named, how many each has lost.
 
     The document with the smallest id keeps a shared line, so no content is lost altogether, and a
     document copied to many sites survives. Its near copies keep the line as well, and a document of
@@ -74,13 +75,15 @@ def without_shared_lines(docs: DataFrame, text: str = "text", site: str = "sourc
     first = samples.join(shared.select(F.col("first_doc").alias("id")).distinct(), "id", "left_semi")
     hits = (pairs.join(samples, "id").join(first.select(F.col("id").alias("first_doc"), F.col("sample").alias("first_sample")), "first_doc")
             .where(~_near_copy("sample", "first_sample")).groupBy("id").agg(F.flatten(F.collect_list("hashes")).alias("drop")))
-    lines = F.split(F.col(text), "\n")
-    kept = F.filter(lines, lambda x: ~F.array_contains("drop", F.xxhash64(F.trim(x))))
-    joined = docs.join(hits, F.col("doc_id") == F.col("id"), "left")
-    whole = F.col("drop").isNull() | F.forall(kept, lambda x: F.trim(x) == "")
-    removed = F.when(whole, 0).otherwise(F.size(lines) - F.size(kept)).alias("removed_lines")
-    body = F.when(whole, F.col(text)).otherwise(F.array_join(kept, "\n")).alias(text)
-    return joined.select(*[body if c == text else docs[c] for c in docs.columns], removed)
+    # Documents may have columns named like those of the hits.
+    joined = docs.alias("docs").join(hits.alias("hits"), F.col("docs.doc_id") == F.col("hits.id"), "left")
+    own = {c: F.col(f"docs.`{c}`") for c in docs.columns}
+    lines = F.split(own[text], "\n")
+    kept = F.filter(lines, lambda x: ~F.array_contains("hits.drop", F.xxhash64(F.trim(x))))
+    whole = F.col("hits.drop").isNull() | F.forall(kept, lambda x: F.trim(x) == "")
+    count = F.when(whole, 0).otherwise(F.size(lines) - F.size(kept))
+    own[text] = F.when(whole, own[text]).otherwise(F.array_join(kept, "\n"))
+    return joined.select(*[column.alias(c) for c, column in own.items()], *([count.alias(removed)] if removed else []))
 
 
 def documents_without_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,4 +94,4 @@ def documents_without_boilerplate(spark: SparkSession, source_dir: str) -> DataF
 
 def boilerplate_stage(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents without lines that many sources share."""
-    return without_shared_lines(docs).select(*docs.columns)
+    return without_shared_lines(docs, removed=None)

@@ -94,13 +94,16 @@ def document_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
 def mix_stage(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents in training order: repeated, once, or left out, as their source's target asks.
 
-    A pass that ends inside a document keeps the words up to there.
+    A pass that ends inside a document keeps the words up to there. Stored as files, the rows have
+    their order in the numbers of the files. Columns of any names are kept.
     """
-    mixed = mixed_documents(docs).select(F.col("doc_id").alias("id"), F.explode("passes").alias("pass"), "size")
-    rows = docs.join(mixed, F.col("doc_id") == F.col("id"))
-    head = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), 1), 1, F.col("pass.words").cast("int")), "")
-    cut = F.col("pass.words") < F.col("size")
-    columns = {"text": F.when(cut, head).otherwise(F.col("text"))}
+    mixed = mixed_documents(docs).select("doc_id", F.explode("passes").alias("pass"), "size")
+    rows = docs.alias("docs").join(mixed.alias("mixed"), F.col("docs.doc_id") == F.col("mixed.doc_id"))
+    text, words = F.col("docs.text"), F.col("mixed.pass")["words"]
+    head = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), 1), 1, words.cast("int")), "")
+    cut = words < F.col("mixed.size")
+    changed = {"text": F.when(cut, head).otherwise(text)}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(cut, F.length("text")).otherwise(F.col("n_chars"))
-    return rows.withColumns({"text": columns.pop("text")}).withColumns(columns).orderBy("pass.position", "doc_id").select(*docs.columns)
+        changed["n_chars"] = F.when(cut, F.length(head)).otherwise(F.col("docs.n_chars"))
+    return rows.orderBy(F.col("mixed.pass")["position"], "docs.doc_id").select(
+        *[changed.get(c, F.col(f"docs.`{c}`")).alias(c) for c in docs.columns])

@@ -4,6 +4,9 @@ Every task packs its own rows, so nothing is shuffled and the work grows with th
 tasks. A sequence is limited in three ways at once: tokens, pieces, and tokens that bear loss.
 The next example placed is the one whose demand has the largest dot product with the room left;
 when none fits whole, one is cut to fill the sequence.
+
+Examples can carry their place in the order of training. A sequence then has the place of its first
+piece, and only examples that were stored close together share one.
 """
 
 from __future__ import annotations
@@ -17,8 +20,9 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from hiringlake.llm.words import Memo
 
@@ -29,7 +33,9 @@ _KNOWN: dict[str, Memo] = {}
 
 Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 SCHEMA = ("id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
-          "token_ids binary")
+          "token_ids binary, place long, sequence_place long")
+#: Bits of a place that number the rows of one file; those above number the files.
+ROW_BITS = 33
 
 
 class Packer:
@@ -124,25 +130,36 @@ class Packer:
         return done
 
 
+OUTPUT = pa.schema([(name, pa.binary() if kind == "binary" else pa.int64())
+                    for name, kind in (column.split() for column in SCHEMA.split(", "))])
+
+
 def _packing(tokens: int, pieces: int = 1024, loss_tokens: int | None = None) -> Batches:
     """What a task does to pack batches of examples."""
     limits = (tokens, pieces, tokens if loss_tokens is None else loss_tokens)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, base = Packer(*limits), TaskContext.get().partitionId() << 33
+        opened, file = (-1, None), None  # the last sequence seen with its place, and the file being read
 
         def placed() -> pa.RecordBatch:
-            done = packer.take()
-            columns = list(zip(*done)) if done else [[]] * 7
-            arrays = [pa.array(c, pa.int64()) for c in columns[:6]]
-            arrays[4] = pa.array([base + x for x in columns[4]], pa.int64())
-            return pa.RecordBatch.from_arrays([*arrays, pa.array(columns[6], pa.binary())], [
-                "id", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"])
+            nonlocal opened
+            rows = []
+            for (name, place), start, length, total, sequence, offset, ids in packer.take():
+                if sequence != opened[0]:
+                    opened = sequence, place
+                rows.append((name, start, length, total, base + sequence, offset, ids, place, opened[1]))
+            columns = zip(*rows) if rows else [[]] * len(OUTPUT)
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, OUTPUT)], schema=OUTPUT)
 
         for batch in batches:
-            for name, ids, first in zip(*(batch.column(c).to_pylist() for c in ("id", "token_ids", "loss_from"))):
+            for name, ids, first, place in zip(*(batch.column(c).to_pylist() for c in ("id", "token_ids", "loss_from", "place"))):
+                if place is not None and place >> ROW_BITS != file:
+                    # A task can read files from far apart in the order.
+                    packer.finish()
+                    file = place >> ROW_BITS
                 if ids:
-                    packer.add(name, ids, first or 0)
+                    packer.add((name, place), ids, first or 0)
             yield placed()
         packer.finish()
         yield placed()
@@ -155,11 +172,28 @@ def pack_tokens(examples: DataFrame, tokens: int = 2048, pieces: int = 1024, los
 
     ``examples`` has ``id`` (long), ``token_ids`` (little-endian unsigned 32-bit ids, as binary)
     and ``loss_from`` (long, position of the first loss-bearing token). Every token lies in
-    exactly one piece. An example without tokens, or null ones, gives no row. Offsets run
+    exactly one piece. An example without tokens, or null ones, gives no row. A column ``place``
+    (long), if there, orders the examples as :func:`stored_place` does. Offsets run
     gapless from 0 in each sequence. A retried task repeats its result when its rows come in
     the same order again, as they do from stored tables.
     """
-    return examples.select("id", "token_ids", "loss_from").mapInArrow(_packing(tokens, pieces, loss_tokens), SCHEMA)
+    place = F.col("place") if "place" in examples.columns else F.lit(None).cast("long").alias("place")
+    return examples.select("id", "token_ids", "loss_from", place).mapInArrow(_packing(tokens, pieces, loss_tokens), SCHEMA)
+
+
+def stored_place(docs: DataFrame) -> Column:
+    """Where each row stands in a table that was written in order: the number of its file, then its row.
+
+    Spark reads large files first, so the order in which rows arrive is another. Rows that don't come
+    from files have the place at which they arrive.
+    """
+    try:
+        source = docs.metadataColumn("_metadata")
+        docs.select(source["row_index"])
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    file = F.regexp_extract(source["file_name"], r"^part-(\d+)", 1).try_cast("long")
+    return F.shiftleft(F.coalesce(file, F.lit(0).cast("long")), ROW_BITS) + source["row_index"]
 
 
 def word_encoder(spec: str) -> Callable[[bytes], bytes]:
@@ -201,7 +235,7 @@ def word_encoder(spec: str) -> Callable[[bytes], bytes]:
 
 
 def _tokenizing(tokenizer_file: str, end_id: int = 1) -> Batches:
-    """What a task does to tokenize batches of ``id`` and ``text``."""
+    """What a task does to tokenize batches of ``id``, ``text`` and ``place``."""
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = f.read()
 
@@ -214,32 +248,38 @@ def _tokenizing(tokenizer_file: str, end_id: int = 1) -> Batches:
         for batch in batches:
             ids = [b"".join(map(known.__getitem__, (text or b"").split())) + end for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(ids, pa.binary()), pa.array(np.zeros(len(ids), np.int64))],
-                ["id", "token_ids", "loss_from"])
+                [batch.column("id"), pa.array(ids, pa.binary()), pa.array(np.zeros(len(ids), np.int64)), batch.column("place")],
+                ["id", "token_ids", "loss_from", "place"])
 
     return encode
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 1,
              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id``, ``token_ids`` and ``loss_from`` = 0 of every document, for :func:`pack_tokens`.
+    """``id``, ``token_ids``, ``loss_from`` = 0 and an empty ``place`` of every document, for :func:`pack_tokens`.
 
     ``tokenizer_file`` is a tokenizer that never joins text across white space, which lets each
     distinct word be encoded once; it is read here and travels with the job. ``end_id`` closes
     every document. A null text is an empty one.
     """
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).mapInArrow(
-        _tokenizing(tokenizer_file, end_id), "id long, token_ids binary, loss_from long")
+    return _texts(docs, id_col, text_col).mapInArrow(
+        _tokenizing(tokenizer_file, end_id), "id long, token_ids binary, loss_from long, place long")
+
 
+def _texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", place: Column | None = None) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"),
+                       (F.lit(None) if place is None else place).cast("long").alias("place"))
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, tokens: int = 2048) -> DataFrame:
+
+def pack_documents(docs: DataFrame, tokenizer_file: str, tokens: int = 2048, place: Column | None = None) -> DataFrame:
     """Documents tokenized and packed into sequences: see :func:`tokenize` and :func:`pack_tokens`.
 
+    Documents with the same id, such as repeats, stay apart by ``place``.
+
     One worker does both, so that an executor needs half as many workers, each with its known words.
     """
     encode, pack = _tokenizing(tokenizer_file), _packing(tokens)
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(lambda batches: pack(encode(batches)), SCHEMA).withColumnRenamed("id", "doc_id")
+    return _texts(docs, place=place).mapInArrow(lambda batches: pack(encode(batches)), SCHEMA).withColumnRenamed("id", "doc_id")
 
 
 def _tokenizer_file() -> str:
@@ -254,5 +294,5 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pack_stage(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Packed sequences of the documents, with token ids, ready for training."""
-    return pack_documents(docs, _tokenizer_file())
+    """Packed sequences of the documents, with token ids, ready for training in the order of ``sequence_place``."""
+    return pack_documents(docs, _tokenizer_file(), place=stored_place(docs))

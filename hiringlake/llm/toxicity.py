@@ -2,7 +2,7 @@
 
 Texts are folded first: homoglyphs, digits and signs that stand for letters become these letters.
 An Aho-Corasick automaton then finds all lexicon terms and exception phrases in one pass. A term
-counts where a word begins with it and no exception phrase covers it. The sum of weights is
+counts where a word begins with it and no exception phrase, made of whole words, covers it. The sum of weights is
 normalised by the length of the text. Terms, weights, exceptions and the scale are learned from
 labelled documents.
 """
@@ -10,9 +10,11 @@ labelled documents.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -51,10 +53,9 @@ class Lexicon:
     def matcher(self):
         """A function from text to the lexicon's length-normalised weight in it."""
         automaton = ahocorasick.Automaton()
-        for term, weight in self.weights.items():
-            automaton.add_word(term, (len(term), weight))
-        for phrase in self.exceptions:
-            automaton.add_word(phrase, (len(phrase), None))
+        exceptions = {phrase.strip() for phrase in self.exceptions} - {""}
+        for entry in self.weights.keys() | exceptions:
+            automaton.add_word(entry, (len(entry), self.weights.get(entry), entry in exceptions))
         if self.weights:
             automaton.make_automaton()
 
@@ -62,15 +63,19 @@ class Lexicon:
             if not text or not self.weights:
                 return 0.0
             terms, covered = [], []
-            for end, (length, weight) in automaton.iter(fold(text)):
+            for end, (length, weight, exception) in automaton.iter(fold(text)):
                 start = end + 1 - length
                 if start and text[start - 1].isalnum():
                     continue
-                if weight is None:
+                if exception and not text[end + 1:end + 2].isalnum():
                     covered.append((start, end))
-                else:
+                if weight is not None:
                     terms.append((start, end, weight))
-            total = sum(w for s, e, w in terms if not any(a <= s and e <= b for a, b in covered))
+            covered.sort()
+            starts = [start for start, _ in covered]
+            # The furthest end of the exceptions up to each one; none reaches a term before the first.
+            reach = [-1, *accumulate((end for _, end in covered), max)]
+            total = sum(w for s, e, w in terms if reach[bisect_right(starts, s)] < e)
             return total / (1 + math.log1p(len(text) / 4000))
         return strength
 
@@ -132,7 +137,7 @@ def learn_lexicon(labelled: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
             used = used | F.substring("stem", 1, n).isin(own)
     innocent = (stems.where(F.endswith("stem", F.lit(" ")) & used & (F.col("clean") >= 2) & (odds < 0))
                 .orderBy(F.desc("clean"), "stem").limit(max_terms).collect())
-    lexicon = Lexicon(weights, tuple(r.stem for r in innocent))
+    lexicon = Lexicon(weights, tuple(r.stem.strip() for r in innocent))
     held = strengths(rows.where("held").withColumn("id", F.col("toxic").cast("long")), lexicon, "id").select("id", "strength").toPandas()
     slope, intercept = _fit_scale(held.strength.to_numpy(float), held.id.to_numpy(float))
     return Lexicon(weights, lexicon.exceptions, slope, intercept)

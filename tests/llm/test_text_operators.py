@@ -199,11 +199,14 @@ def test_licence_phrases_and_word_counts(spark):
 
 
 def test_lexicon_sees_through_lookalikes_and_honours_exceptions():
-    lexicon = toxicity.Lexicon({"madeupslur": 5.0, "scorn": 4.0}, ("scornful ",))
+    lexicon = toxicity.Lexicon({"madeupslur": 5.0, "scorn": 4.0}, ("scornful", "scorn not"))
     strength = lexicon.matcher()
     assert strength("a M4d3up$lur here") > 0 and strength("мadeupslur") > 0
     assert strength("xmadeupslur") == strength("scornful words") == strength("") == strength(None) == 0
     assert strength("scorn") > strength("scorn " + "word " * 5000) > 0
+    for innocent in ("scornful", "scornful, yes", "so scornful!", "a\nscornful\nline", "scorn not"):
+        assert strength(innocent) == 0
+    assert min(map(strength, ("scornfully", "scornful scorn", "scorn nothing"))) > 3.9
 
 
 def test_toxicity_on_held_out_labels(spark, data_dir):
