@@ -289,11 +289,12 @@ def not_null_key_tests(gold: dict[str, DataFrame]) -> DataFrame:
 
 
 def relationship_tests(gold: dict[str, DataFrame]) -> DataFrame:
+    """References of the given gold tables to their dimensions; tables that are absent are not tested."""
     from hiringlake.operators.checks import orphans
 
     rows = [orphans(gold[t], c, gold[p], pc).agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
         F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.lit(p).alias("parent_table"),
-        F.lit(pc).alias("parent_column"), "failures") for t, c, p, pc in GOLD_REFERENCES]
+        F.lit(pc).alias("parent_column"), "failures") for t, c, p, pc in GOLD_REFERENCES if t in gold]
     return _union(rows).withColumn("passed", F.col("failures") == 0)
 
 
@@ -308,23 +309,42 @@ def stored_silver(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def gold_build(spark: SparkSession, wh: Warehouse, cfg: WarehouseConfig = DEFAULT_CONFIG) -> RunResult:
-    """Store the thirteen gold tables, then run the 30 data tests on them.
+    """Store the thirteen gold tables and run the 30 data tests on them.
 
-    Returns per gold table: row_count and violations (failures of its tests).
+    Dimensions are stored and tested first. A fact or bridge that refers to a
+    dimension with a failed test is not built; an earlier version of it stays.
+    Returns per gold table: row_count (NULL if it was not built) and violations
+    (failures of its tests).
     """
     gold = build_gold(spark, stored_silver(wh), cfg)
-    for name, df in gold.items():
-        wh.replace(df, "gold", name)
-    stored = {name: wh.gold(name) for name in gold}
-    tests = _union([
-        unique_key_tests(stored).select("table_name", "failures"),
-        not_null_key_tests(stored).select("table_name", "failures"),
-        relationship_tests(stored).select("table_name", "failures"),
-    ])
+    stored = {}
+
+    def store(names: list[str]) -> None:
+        for name in names:
+            wh.replace(gold[name], "gold", name)
+            stored[name] = wh.gold(name)
+
+    dimensions = [name for name, _ in GOLD_DIMENSION_KEYS]
+    store(dimensions)
+    wh.replace(unique_key_tests(stored).unionByName(not_null_key_tests(stored)).select("table_name", "failures"),
+               "gold_checks", "keys")
+    key_tests = wh.read("gold_checks", "keys")
+    # One row for each test.
+    broken = {r.table_name for r in key_tests.where(F.col("failures") > 0).collect()}
+    held_back = {t for t, _, parent, _ in GOLD_REFERENCES if parent in broken}
+    if held_back:
+        log.error("not built, as keys of %s failed their tests: %s", sorted(broken), sorted(held_back))
+    dependents = [name for name in gold if name not in dimensions and name not in held_back]
+    store(dependents)
+    tests = key_tests
+    if dependents:
+        tests = tests.unionByName(relationship_tests(stored).select("table_name", "failures"))
     wh.replace(tests, "gold_checks", "tests")
     per_table = wh.read("gold_checks", "tests").groupBy("table_name").agg(F.sum("failures").alias("violations"))
-    counts = _union([stored[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"),
-                                                                                  "row_count") for n in gold])
+    counts = _union([
+        (stored[n].agg(F.count(F.lit(1)).alias("row_count")) if n in stored
+         else spark.range(1).select(F.lit(None).cast("bigint").alias("row_count")))
+        .select(F.lit(n).alias("table_name"), "row_count") for n in gold])
     summary = counts.join(per_table, "table_name", "left").select(
         "table_name", F.col("row_count").cast("bigint"),
         F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))

@@ -172,6 +172,33 @@ class Warehouse:
     def gold(self, table: str) -> DataFrame | None:
         return self.read_or_none("gold", table)
 
+    def write_csv_files(self, tables: dict[str, DataFrame], *folder: str) -> None:
+        """Write each table as one CSV file ``<name>.csv`` in a folder, in place of the file of that name.
+
+        All files are written aside first and moved into the folder at the end, each in one step. A
+        run that fails while writing leaves the earlier files as they are, and a reader never
+        sees half a file. One task writes a file, so this is for tables of a day's size.
+        """
+        jvm, gateway = self.spark._jvm, self.spark.sparkContext._gateway
+        fs = jvm.org.apache.hadoop.fs
+        aside = fs.Path(self.path(*folder[:-1], f".writing-{uuid.uuid4().hex}"))
+        conf = self.spark._jsc.hadoopConfiguration()
+        system, files = aside.getFileSystem(conf), fs.FileContext.getFileContext(aside.toUri(), conf)
+        rename = getattr(fs, "Options$Rename")
+        replacing = gateway.new_array(rename, 1)
+        replacing[0] = rename.OVERWRITE
+        try:
+            written = {}
+            for name, df in tables.items():
+                self.write_csv(df.repartition(1), *folder[:-1], aside.getName(), name)
+                [part] = system.globStatus(fs.Path(aside, f"{name}/part-*"))
+                written[name] = part.getPath()
+            system.mkdirs(fs.Path(self.path(*folder)))
+            for name, part in written.items():
+                files.rename(part, fs.Path(self.path(*folder, f"{name}.csv")), replacing)
+        finally:
+            system.delete(aside, True)
+
     def write_csv(self, df: DataFrame, *parts: str, partition: str | None = None) -> None:
         """Headered UTF-8 CSV; quotes, commas and line breaks inside values survive."""
         w = (df.write.mode("overwrite").option("header", True).option("escape", '"').option("encoding", "UTF-8")

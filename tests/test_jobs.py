@@ -7,7 +7,7 @@ from hiringlake.plans import jobs
 from hiringlake.plans.incremental import merge_day, rebuild_before
 from hiringlake.plans.layers import Layers, read_inputs
 from hiringlake.plans.marts import kpis_over_time
-from hiringlake.plans.roundtrip import csv_roundtrip
+from hiringlake.plans.roundtrip import changed_values, csv_roundtrip, day_folder
 from hiringlake.sources.storage import Warehouse
 from hiringlake.streaming.ingest import STREAMED_TABLES, run_ingest_stream
 from hiringlake.streaming.monthly_kpis import run_monthly_kpis_stream
@@ -97,12 +97,66 @@ def test_silver_and_gold_reports(spark, inputs, full_run):
                               "locations_analysis", "benefits_analysis", "skills_deep_dive"}
 
 
+def test_a_failed_key_test_holds_back_what_refers_to_the_dimension(spark, tmp_path, monkeypatch):
+    """Made-up silver rows: one company twice, so the fact isn't built, but the bridges are."""
+    columns = {
+        "silver_companies": "company_id long, company_name string", "silver_cities": "city_id long",
+        "silver_skills": "skill_id long", "silver_benefits": "benefit_id long", "silver_industries": "industry_id long",
+        "silver_job_functions": "job_function_id long", "silver_group_job_functions": "group_job_function_id long",
+        "silver_job_skills": "job_id long, skill_id long", "silver_job_cities": "job_id long, city_id long",
+        "silver_job_benefits": "job_id long, benefit_id long",
+        "silver_job_timelife": "job_id long, posted_date date, expiry_date date",
+        "silver_job_postings": "job_id long, title string, job_description string, job_requirement string, job_url string, "
+                               "last_updated_date date, company_id long, job_function_id long, group_job_function_id long, "
+                               "industry_id long, salary_max double, salary_min double"}
+    silver = {name: spark.createDataFrame([], schema) for name, schema in columns.items()}
+    monkeypatch.setattr(jobs, "stored_silver", lambda wh: silver)
+    wh = Warehouse(spark, str(tmp_path / "gold"))
+
+    def build(companies):
+        silver["silver_companies"] = spark.createDataFrame(companies, columns["silver_companies"])
+        result = jobs.gold_build(spark, wh)
+        return result.failed, {r.table_name: (r.row_count, r.violations) for r in result.summary.collect()}
+
+    failed, report = build([(1, "a"), (1, "b")])
+    assert failed and len(report) == 13
+    assert report["dim_companies"] == (2, 1) and report["fct_job_postings"] == (None, 0) and report["fct_job_skills"] == (0, 0)
+    assert wh.gold("fct_job_postings") is None
+    failed, report = build([(1, "a")])
+    assert not failed and report["fct_job_postings"] == (0, 0) and wh.gold("fct_job_postings").count() == 0
+
+
 def test_csv_roundtrip_is_lossless(spark, inputs, tmp_path):
     lay = Layers(spark, inputs=inputs)
     d = lay.load_dates()[-1]
     report = csv_roundtrip(spark, lay, Warehouse(spark, str(tmp_path / "rt")), d).collect()
     assert len({r.table_name for r in report}) == 12
     assert all(r.mismatches == 0 and r.rows_written == r.rows_read for r in report)
+    folder = tmp_path / "rt" / "daily" / day_folder(d)
+    assert {p.name for p in folder.iterdir() if p.is_file() and p.name[0] != "."} == {f"{t}.csv" for t in jobs.EXTRACT_COLUMNS}
+
+
+def test_csv_files_change_together_or_not_at_all(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "files"))
+    odd = [("1", 'say "a, b"\r\nnext'), ("2", None), ("3", " NA "), ("4", "phở")]
+    wh.write_csv_files({"a": spark.createDataFrame(odd, "k string, v string"), "b": spark.createDataFrame([], "k string")}, "day")
+    assert (tmp_path / "files/day/b.csv").read_text() == "k\n"
+    before = (tmp_path / "files/day/a.csv").read_bytes()
+    assert table_rows(wh.read_csv_text(["k", "v"], "day", "a.csv")) == odd
+    broken = spark.range(1).select(F.raise_error(F.lit("made to fail")).cast("string").alias("k"))
+    with pytest.raises(Exception, match="made to fail"):
+        wh.write_csv_files({"a": spark.createDataFrame([("9", "new")], "k string, v string"), "b": broken}, "day")
+    assert (tmp_path / "files/day/a.csv").read_bytes() == before
+    assert [p.name for p in (tmp_path / "files").iterdir()] == ["day"]
+    wh.write_csv_files({"a": spark.createDataFrame([("9", "new")], "k string, v string")}, "day")
+    assert (tmp_path / "files/day/a.csv").read_text() == "k,v\n9,new\n"
+
+
+def test_swapped_and_lost_values_are_mismatches(spark):
+    written = spark.createDataFrame([("1", "a", ""), ("2", "b", None), ("3", "c", "x")], "k string, v string, w string")
+    read = spark.createDataFrame([("1", "b", None), ("2", "a", None)], "k string, v string, w string")
+    found = {r.column_name: tuple(r)[1:] for r in changed_values(written, read, ["k"]).collect()}
+    assert found == {"k": (3, 2, 1), "v": (3, 2, 3), "w": (3, 2, 1)}
 
 
 def test_missing_extract_file_fails(spark, tmp_path):
