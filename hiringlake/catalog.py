@@ -378,6 +378,16 @@ def late_pages_catchup(spark: SparkSession, source_dir: str, late: DataFrame | N
     return catch_up(spark, inputs, wh, dates)
 
 
+def listing_reach_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add new load dates to the stored sets of listed ids, then count distinct postings and companies
+    per month, quarter and year."""
+    from hiringlake.plans.reach import add_load_dates, listing_reach
+
+    wh = _warehouse(spark)
+    add_load_dates(wh, read_inputs(spark, source_dir))
+    return listing_reach(wh)
+
+
 # -- streaming ---------------------------------------------------------------------------
 def streaming_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the saved pages into bronze; returns per-date row counts of the ten
