@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hiringlake.config import DEFAULT_CONFIG
 from hiringlake.operators.similarity import near_duplicate_pairs
 from hiringlake.plans import extracts as ex
-from hiringlake.plans import coverage, insights, jobs, marts, vacancies
+from hiringlake.plans import coverage, insights, jobs, marts, survival, vacancies
 from hiringlake.plans.gold import dim_job
 from hiringlake.plans.layers import Layers, read_inputs
 from hiringlake.sources.storage import Warehouse, default_warehouse_root
@@ -257,6 +257,12 @@ def crawl_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.crawl_gaps(lay.pages, lay.groups)
 
 
+def listing_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of postings still listed after each number of days, per function group."""
+    lay = _layers(spark, source_dir)
+    return survival.listing_survival(lay.bronze["job_postings_core"], insights.crawl_gaps(lay.pages, lay.groups))
+
+
 def untagged_skill_mentions(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.untagged_skill_mentions(_layers(spark, source_dir).silver)
 

@@ -401,7 +401,7 @@ def crawl_gaps(pages: DataFrame, groups: DataFrame, page_size: int = 50) -> Data
         F.count(F.lit(1)).alias("pages"), F.count_if(F.col("n").isNull()).alias("unreadable_pages"),
         F.sum("n").alias("postings"), F.max_by("n", "page_seq").alias("last"))
     # Every group of the crawl list on every load date: both lists are short.
-    due = pages.select("load_date").distinct().crossJoin(F.broadcast(groups.select("group_id")))
+    due = pages.select("load_date").distinct().crossJoin(bounded_broadcast(groups.select("group_id")))
     found = due.join(crawled, ["load_date", "group_id"], "full")
     status = F.when(F.col("pages").isNull(), "missing").when(F.col("unreadable_pages") > 0, "broken") \
         .when(F.col("last") == page_size, "unfinished").otherwise("complete")
