@@ -364,6 +364,21 @@ def incremental_silver_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge_day(spark, wh, d)
 
 
+def incremental_marts_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store silver, gold and marts through the next-to-last load date, then carry the newest one through them."""
+    from hiringlake.plans.incremental import rebuild_before
+    from hiringlake.plans.refresh import refresh_day, store_marts
+
+    inputs = read_inputs(spark, source_dir)
+    wh = _warehouse(spark)
+    jobs.ingest(spark, inputs, wh)
+    d = inputs["search_pages"].agg(F.max("load_date")).first()[0]
+    rebuild_before(spark, wh, d)
+    jobs.gold_build(spark, wh)
+    store_marts(spark, wh)
+    return refresh_day(spark, wh, d)
+
+
 def late_pages_catchup(spark: SparkSession, source_dir: str, late: DataFrame | None = None) -> DataFrame:
     """Store bronze and silver without the ``late`` pages, then take these in and carry the change on.
 

@@ -121,6 +121,9 @@ GOLD_DIMENSION_KEYS = [
     ("dim_group_job_functions", "group_job_function_id"),
 ]
 
+# The column that each gold table is stored by.
+GOLD_STORAGE_KEYS = {**dict(GOLD_DIMENSION_KEYS), **{t: "job_id" for t in ("fct_job_postings", *GOLD_BRIDGES)}}
+
 # (child table, column, parent table, parent column) references tested on gold.
 GOLD_REFERENCES = [
     ("fct_job_postings", "job_id", "dim_job", "job_id"),

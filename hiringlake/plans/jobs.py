@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from hiringlake.config import DEFAULT_CONFIG, WarehouseConfig
 from hiringlake.operators.checks import duplicate_keys, key_report, null_keys, orphan_summary
 from hiringlake.plans import extracts as ex
-from hiringlake.plans.gold import GOLD_DIMENSION_KEYS, GOLD_REFERENCES, build_gold
+from hiringlake.plans.gold import GOLD_DIMENSION_KEYS, GOLD_REFERENCES, GOLD_STORAGE_KEYS, build_gold
 from hiringlake.plans.marts import PUBLISHED_MARTS
 from hiringlake.plans.silver import SILVER_KEYS, SILVER_REFERENCES, build_silver
 from hiringlake.sources.pages import read_function_groups, sightings
@@ -321,7 +321,7 @@ def gold_build(spark: SparkSession, wh: Warehouse, cfg: WarehouseConfig = DEFAUL
 
     def store(names: list[str]) -> None:
         for name in names:
-            wh.replace(gold[name], "gold", name)
+            wh.replace_keyed(gold[name], GOLD_STORAGE_KEYS[name], "gold", name)
             stored[name] = wh.gold(name)
 
     dimensions = [name for name, _ in GOLD_DIMENSION_KEYS]

@@ -55,6 +55,18 @@ def _distinct_job_kpis(rows: DataFrame, keys: list[str], with_averages: bool) ->
     return per_job.groupBy(*keys).agg(*aggs)
 
 
+def rows_by_dimension(spark: SparkSession, gold: dict[str, DataFrame], dimension: str, key: str, name: str,
+                      bridge: str | None = None, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The joined rows that :func:`kpis_by_dimension` counts and averages."""
+    fact = gold["fct_job_postings"].select("job_id", "posted_date_key", "salary_max", "job_lifespan_days",
+                                           *([] if bridge else [key]))
+    levels = job_levels_of(gold)
+    rows = _dated(fact.join(levels, "job_id", "left"), spark, cfg, cfg.cutoff_date_key)
+    if bridge:
+        rows = rows.join(gold[bridge].select("job_id", key), "job_id")
+    return rows.join(gold[dimension].select(key, name), key)
+
+
 def kpis_by_dimension(spark: SparkSession, gold: dict[str, DataFrame], dimension: str, key: str,
                       name: str, bridge: str | None = None,
                       cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -65,13 +77,7 @@ def kpis_by_dimension(spark: SparkSession, gold: dict[str, DataFrame], dimension
     Averages run over joined rows: through a bridge, a posting linked to two ids of
     one name weighs double in them but counts once.
     """
-    fact = gold["fct_job_postings"].select("job_id", "posted_date_key", "salary_max", "job_lifespan_days",
-                                           *([] if bridge else [key]))
-    levels = job_levels_of(gold)
-    rows = _dated(fact.join(levels, "job_id", "left"), spark, cfg, cfg.cutoff_date_key)
-    if bridge:
-        rows = rows.join(gold[bridge].select("job_id", key), "job_id")
-    rows = rows.join(gold[dimension].select(key, name), key)
+    rows = rows_by_dimension(spark, gold, dimension, key, name, bridge, cfg)
     keys = [*MONTH, name, "job_level"]
     out = _distinct_job_kpis(rows, keys, with_averages=True) if bridge else rows.groupBy(*keys).agg(
         F.count("job_id").alias("job_postings_count"),

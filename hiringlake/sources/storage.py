@@ -170,7 +170,7 @@ class Warehouse:
         return self.read_keyed("silver", table)
 
     def gold(self, table: str) -> DataFrame | None:
-        return self.read_or_none("gold", table)
+        return self.read_keyed("gold", table)
 
     def write_csv_files(self, tables: dict[str, DataFrame], *folder: str) -> None:
         """Write each table as one CSV file ``<name>.csv`` in a folder, in place of the file of that name.
