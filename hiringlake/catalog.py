@@ -49,6 +49,13 @@ def parse_search_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return _layers(spark, source_dir).distinct_sightings.select(*PARSED_COLUMNS)
 
 
+def response_field_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fields and JSON types that the saved responses carry on each load date."""
+    from hiringlake.plans import response_fields
+
+    return response_fields.response_field_profile(_layers(spark, source_dir).pages)
+
+
 def strip_markup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sighting's description and requirement cleaned of HTML."""
     return ex.strip_sighting_markup(_layers(spark, source_dir).distinct_sightings)
