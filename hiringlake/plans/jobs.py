@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hiringlake.config import DEFAULT_CONFIG, WarehouseConfig
+from hiringlake.functions.ids import integer_value, integral_value
 from hiringlake.operators.checks import duplicate_keys, key_report, null_keys, orphan_summary
 from hiringlake.plans import extracts as ex
 from hiringlake.plans.gold import GOLD_DIMENSION_KEYS, GOLD_REFERENCES, GOLD_STORAGE_KEYS, build_gold
@@ -106,10 +107,37 @@ def quarantine(pages: DataFrame, s: DataFrame) -> DataFrame:
     return bad_pages.unionByName(rejected)
 
 
+def take_down(wh: Warehouse, rows: DataFrame) -> None:
+    """Remember (company_id, job_id) pairs that no later ingest may take in; known ones may repeat."""
+    rows.select("company_id", "job_id").distinct().write.mode("append").parquet(wh.path("taken_down"))
+
+
+def of_company(s: DataFrame) -> DataFrame:
+    """Sightings with their company and job as integers, ``_company`` and ``_job``."""
+    return s.withColumns({"_company": integral_value("company_id"), "_job": integer_value("job_id")})
+
+
+def without_taken_down(wh: Warehouse, s: DataFrame) -> DataFrame:
+    """The sightings without those of companies that were taken down.
+
+    A posting that such a company ever had stays out under any other company too, so the ids of
+    its new postings are remembered as well.
+    """
+    taken = wh.read_or_none("taken_down")
+    if taken is None:
+        return s
+    # Read first, as the table grows below.
+    taken, rows = taken.distinct().checkpoint(), of_company(s)
+    companies = taken.select(F.col("company_id").alias("_company")).distinct()
+    take_down(wh, rows.join(companies, "_company", "left_semi").select(F.col("_company").alias("company_id"), F.col("_job").alias("job_id")))
+    postings = wh.read("taken_down").select(F.col("job_id").alias("_job")).distinct()
+    return rows.join(companies, "_company", "left_anti").join(postings, "_job", "left_anti").select(*s.columns).checkpoint()
+
+
 def ingest(spark: SparkSession, inputs: dict[str, DataFrame], wh: Warehouse, upto: dt.date | None = None,
-           rerun: dt.date | None = None, only: list[dt.date] | None = None) -> DataFrame:
+           rerun: dt.date | list[dt.date] | None = None, only: list[dt.date] | None = None) -> DataFrame:
     """Ingest every load date up to ``upto`` (or of ``only``) that is new or has other pages than when
-    it was ingested; also redo ``rerun``.
+    it was ingested; also redo ``rerun``, one date or several. Companies that were taken down stay out.
 
     The dates to do are processed as one set: extracts are computed for all of
     them in one plan and each bronze table is written once, replacing exactly
@@ -130,7 +158,8 @@ def ingest(spark: SparkSession, inputs: dict[str, DataFrame], wh: Warehouse, upt
     if only is not None:
         state = state.where(F.col("load_date").isin(only))
     # One row per load date.
-    todo = sorted({r[0] for r in state.select("load_date").collect()} | ({rerun} if rerun else set()))
+    again = set(rerun) if isinstance(rerun, list) else {rerun} - {None}
+    todo = sorted({r[0] for r in state.select("load_date").collect()} | again)
     if not todo:
         return spark.createDataFrame([], INGEST_SCHEMA)
     start = todo[0]
@@ -146,7 +175,7 @@ def ingest(spark: SparkSession, inputs: dict[str, DataFrame], wh: Warehouse, upt
     # cuts the lineage so a lost executor does not re-parse every page.
     staged = f"staging/sightings-{start.isoformat()}"
     wh.replace(s, staged)
-    s = wh.read(staged)
+    s = without_taken_down(wh, wh.read(staged))
     extracts, new_rows = daily_extracts(s, register_start)
     counts = []
     for name in EXTRACT_COLUMNS:
@@ -171,6 +200,8 @@ def ingest(spark: SparkSession, inputs: dict[str, DataFrame], wh: Warehouse, upt
         .fillna(0, ["row_count"]).select("load_date", "table_name", "row_count", "in_bronze")
     wh.replace_partitions(summary, "load_date", "ingest_log")
     wh.replace_partitions(_page_state(day_pages), "load_date", "ingested_pages")
+    # The parse has served; an empty table in its place frees the disk and keeps no copy of the pages.
+    wh.replace(spark.createDataFrame([], s.schema), staged)
     return wh.read("ingest_log").where(F.col("load_date").isin(todo)) \
         .select("load_date", "table_name", F.col("row_count").cast("bigint"), "in_bronze")
 

@@ -1,0 +1,57 @@
+"""Removal of one company and its postings from all stored layers, on request."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hiringlake.config import DEFAULT_CONFIG, WarehouseConfig
+from hiringlake.plans.gold import GOLD_STORAGE_KEYS
+from hiringlake.plans.incremental import catch_up
+from hiringlake.plans.jobs import BRONZE_TABLES, gold_build, of_company, take_down
+from hiringlake.plans.layers import Layers
+from hiringlake.plans.marts import PUBLISHED_MARTS
+from hiringlake.plans.refresh import store_marts, stored_mart
+from hiringlake.plans.silver import SILVER_KEYS
+from hiringlake.sources.storage import Warehouse, ensure_checkpoint_dir
+
+
+def largest_company(wh: Warehouse) -> int:
+    """The company with the most current postings; of several, the one with the smallest id."""
+    counts = wh.silver("silver_job_postings").where("company_id IS NOT NULL").groupBy("company_id").count()
+    return counts.orderBy(F.desc("count"), "company_id").first()[0]
+
+
+def _row_counts(wh: Warehouse) -> dict[tuple[str, str], int]:
+    tables = {**{("bronze", t): wh.bronze(t) for t in BRONZE_TABLES}, **{("silver", t): wh.silver(t) for t in SILVER_KEYS},
+              **{("gold", t): wh.gold(t) for t in GOLD_STORAGE_KEYS}, **{("mart", t): stored_mart(wh, t) for t in PUBLISHED_MARTS}}
+    return {name: df.count() for name, df in tables.items()}
+
+
+def take_down_company(spark: SparkSession, inputs: dict[str, DataFrame], wh: Warehouse, company_id: int,
+                      cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Remove a company's sightings, and all others of its postings, from bronze, silver, gold and marts.
+
+    Only load dates with such sightings are ingested again, and silver is brought up to date by the keys
+    that this changed. Names that the company gave first then come from the next sighting; cities keep
+    their ids. The company is remembered first, so every later ingest keeps it out, and a run that
+    stopped is ended by calling it again. Returns (layer, table_name, rows_before, rows_after).
+    """
+    ensure_checkpoint_dir(spark)
+    before = _row_counts(wh)
+    seen = of_company(Layers(spark, inputs=inputs, cfg=cfg).sightings).select("load_date", "_company", "_job").distinct().checkpoint()
+    own = seen.where(F.col("_company") == company_id)
+    postings = own.select("_job").distinct()
+    # The row without a posting keeps a company out that has none so far.
+    take_down(wh, own.select(F.col("_company").alias("company_id"), F.col("_job").alias("job_id")).unionByName(
+        spark.createDataFrame([(company_id, None)], "company_id bigint, job_id bigint")))
+    concerned = own.select("load_date").unionByName(seen.join(postings, "_job", "left_semi").select("load_date"))
+    # One row for each load date.
+    dates = sorted(r[0] for r in concerned.distinct().collect())
+    if dates:
+        catch_up(spark, inputs, wh, dates, cfg, again=True)
+        gold_build(spark, wh, cfg)
+        store_marts(spark, wh, cfg)
+    after = _row_counts(wh)
+    return spark.createDataFrame([(*name, before[name], after[name]) for name in before],
+                                 "layer string, table_name string, rows_before bigint, rows_after bigint")

@@ -1,0 +1,55 @@
+"""A company removed from all layers, against a build from pages without it."""
+
+from pyspark.sql import functions as F
+
+from hiringlake.plans import jobs, refresh
+from hiringlake.plans.layers import read_inputs
+from hiringlake.plans.silver import SILVER_KEYS
+from hiringlake.plans.takedown import largest_company, take_down_company
+from hiringlake.sources.storage import Warehouse
+
+
+def stored(wh):
+    """All rows of bronze and silver, with cities by name, since a build without the company numbers them otherwise."""
+    names = {r.city_id: r.city_name for r in wh.read("city_register").collect()}
+    tables = {**{("bronze", t): wh.bronze(t) for t in jobs.BRONZE_TABLES}, **{("silver", t): wh.silver(t) for t in SILVER_KEYS}}
+    out = {}
+    for name, df in tables.items():
+        rows = [r.asDict() for r in df.collect()]
+        out[name] = sorted(str(sorted({**r, **({"city_id": names[int(r["city_id"])]} if "city_id" in r else {})}.items())) for r in rows)
+    return out
+
+
+def build_silver(spark, inputs, wh):
+    jobs.ingest(spark, inputs, wh)
+    jobs.store_silver(wh, jobs.bronze_history(wh))
+
+
+def test_no_layer_keeps_the_company(spark, data_dir, tmp_path, monkeypatch):
+    inputs = read_inputs(spark, f"{data_dir}/odd")
+    dates = [r[0] for r in inputs["search_pages"].select("load_date").distinct().orderBy("load_date").limit(2).collect()]
+    inputs = {**inputs, "search_pages": inputs["search_pages"].where(F.col("load_date").isin(dates))}
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    build_silver(spark, inputs, wh)
+    jobs.gold_build(spark, wh)
+    refresh.store_marts(spark, wh)
+    company = largest_company(wh)
+    report = {(r.layer, r.table_name): (r.rows_before, r.rows_after) for r in take_down_company(spark, inputs, wh, company).collect()}
+    got = stored(wh)
+    assert {name: report[name][1] for name in got} == {name: len(rows) for name, rows in got.items()}
+    assert report["silver", "silver_job_postings"][0] > report["silver", "silver_job_postings"][1] > 0
+    assert report["gold", "fct_job_postings"] == report["silver", "silver_job_postings"]
+    assert wh.gold("dim_companies").where(F.col("company_id") == company).isEmpty()
+
+    # The expected build leaves out the sightings by a filter of its own.
+    def filtered(_, s):
+        own = F.coalesce(F.expr(f"try_cast(trim(company_id) AS double) = {company}"), F.lit(False))
+        gone = [r[0] for r in s.where(own).select(F.expr("try_cast(trim(job_id) AS bigint)")).distinct().collect() if r[0] is not None]
+        return s.where(~own & ~F.coalesce(F.expr("try_cast(trim(job_id) AS bigint)").isin(gone), F.lit(False)))
+
+    expected = Warehouse(spark, str(tmp_path / "expected"))
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "without_taken_down", filtered)
+        build_silver(spark, inputs, expected)
+    for name, rows in stored(expected).items():
+        assert got[name] == rows, name
