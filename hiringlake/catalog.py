@@ -386,20 +386,6 @@ def incremental_marts_refresh(spark: SparkSession, source_dir: str) -> DataFrame
     return refresh_day(spark, wh, d)
 
 
-def company_takedown(spark: SparkSession, source_dir: str, company_id: int | None = None) -> DataFrame:
-    """Build all layers, then remove one company from them; by default the one with the most postings."""
-    from hiringlake.plans.refresh import store_marts
-    from hiringlake.plans.takedown import largest_company, take_down_company
-
-    inputs = read_inputs(spark, source_dir)
-    wh = _warehouse(spark)
-    jobs.ingest(spark, inputs, wh)
-    jobs.silver_rebuild(spark, wh)
-    jobs.gold_build(spark, wh)
-    store_marts(spark, wh)
-    return take_down_company(spark, inputs, wh, largest_company(wh) if company_id is None else company_id)
-
-
 def late_pages_catchup(spark: SparkSession, source_dir: str, late: DataFrame | None = None) -> DataFrame:
     """Store bronze and silver without the ``late`` pages, then take these in and carry the change on.
 

@@ -96,11 +96,6 @@ def reference_report(wh: Warehouse) -> DataFrame:
     return wh.read("mart_sums", _newest(wh, "gold_state").isoformat(), "relationships").withColumn("passed", F.col("failures") == 0)
 
 
-def stored_mart(wh: Warehouse, name: str) -> DataFrame:
-    """A mart as last published."""
-    return mart_of(wh.read("mart_sums", _newest(wh, "gold_state").isoformat(), name), name)
-
-
 def store_marts(spark: SparkSession, wh: Warehouse, cfg: WarehouseConfig = DEFAULT_CONFIG) -> None:
     """Publish the marts and test the references of stored gold in full, as the start for :func:`refresh_day`."""
     newest, gold = _newest(wh, "silver_state"), stored_gold(wh)
