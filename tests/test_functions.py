@@ -4,12 +4,14 @@ All titles, salaries and texts below are made up for the tests.
 """
 
 import datetime as dt
+import html
+import re
 
 from pyspark.sql import functions as F
 
 from hiringlake.config import LEVEL_NAMES, whole_word_rules
 from hiringlake.functions import (
-    date_key, from_date_key, integer_value, integral_value, job_level, normalize_text, strip_markup,
+    date_key, decode_html_entities, from_date_key, integer_value, integral_value, job_level, normalize_text, strip_markup,
     unicode_trim, usd_salaries,
 )
 
@@ -49,6 +51,14 @@ def test_strip_markup(spark):
         "JavaSQL", "R&D", "a  c", None, "", "<p >keep", "x y", "pad", "'q'", "¬it; &"]
 
 
+def test_only_references_reach_python(spark):
+    vals = ["&", "&&amp;&lt", "a&b&#1234567890;&#xD83D;&#128;", "&amp;amp; &NotEqualTilde;x&no such;", "&Newline;&NewLine;<&#10;", "Kỹ&nbsp;sư&"]
+    assert one_col(spark, vals, decode_html_entities) == [html.unescape(v) for v in vals]
+    df = spark.createDataFrame([("a",)], "v string").select(strip_markup("v"))
+    # Long texts would fill a worker's memory.
+    assert re.search(r"_unescape_html\(CASE WHEN Contains\([^)]*\) THEN regexp_extract_all\(", df._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_normalize_text(spark):
     vals = ["<p>Kỹ sư C++/C#</p>", "C++", None, "  Hello,   World_1²  ", "é"]
     assert one_col(spark, vals, normalize_text) == ["kỹ sư c c", "c", "", "hello world_1²", "e"]
