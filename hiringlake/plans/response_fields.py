@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from hiringlake.operators.joins import bounded_broadcast
 
+# A page is a large row, so few go to Python at a time.
+PAGES_PER_BATCH = 32
 _PAGE = "load_date date, page_seq bigint, group_id bigint, digest bigint"
 # How the parser below returns each JSON type; objects are tuples of pairs, so that repeated names stay.
 _TYPES = {tuple: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
@@ -71,9 +73,15 @@ def response_field_profile(pages: DataFrame) -> DataFrame:
     """
     keyed = pages.select("load_date", F.col("page_seq").cast("bigint"), F.col("group_id").cast("bigint"), F.xxhash64("body").alias("digest"), "body")
     found = keyed.mapInPandas(_profile, f"{_PAGE}, path string, json_type string, occurrences bigint, postings bigint").distinct()
-    # Read three times below, and small: one row for each date, path and type.
-    seen = found.groupBy("load_date", "path", "json_type").agg(
-        F.sum("occurrences").alias("occurrences"), F.sum("postings").alias("postings")).checkpoint()
+    spark, setting = pages.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, PAGES_PER_BATCH)
+    try:
+        # Read three times below, and small: one row for each date, path and type.
+        seen = found.groupBy("load_date", "path", "json_type").agg(
+            F.sum("occurrences").alias("occurrences"), F.sum("postings").alias("postings")).checkpoint()
+    finally:
+        spark.conf.set(setting, before)
     dates = seen.where("path = '$'").groupBy("load_date").agg(F.sum("postings").alias("elements"))
     kinds = seen.groupBy("path", "json_type").agg(F.min("load_date").alias("first_seen"))
     # Every pair that this join makes is a row of the result.

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from hiringlake.plans import response_fields
 from hiringlake.plans.response_fields import response_field_profile
 
 D1, D2, D3 = (dt.date(2024, 1, n) for n in (1, 2, 3))
@@ -24,3 +25,17 @@ def test_fields_and_types_by_date(spark):
 
 def test_no_pages(spark):
     assert response_field_profile(spark.createDataFrame([], "load_date date, page_seq int, group_id int, body string")).count() == 0
+
+
+def test_few_pages_at_a_time(spark, monkeypatch):
+    """Pages are large, so a worker holds few of them."""
+    profile = response_fields._profile
+
+    def checked(batches):
+        for pages in batches:
+            assert len(pages) <= 32
+            yield from profile(iter([pages]))
+
+    monkeypatch.setattr(response_fields, "_profile", checked)
+    pages = spark.range(100).coalesce(1).selectExpr("date'2024-01-01' AS load_date", "id AS page_seq", "7 AS group_id", """'{"data": [1]}' AS body""")
+    assert [r.occurrences for r in response_field_profile(pages).collect()] == [100]
