@@ -1,95 +1,67 @@
 """Monthly posting counts kept current while pages stream in.
 
-Each posting has a small state: the sighting that decides its posted date, and the month in which it
-is counted. A page that changes this month, late or not, takes the posting back from its old month and
-adds it to the new one. So a batch costs what it brings, however long the history is.
+Each batch is reduced to one small row for each posting that it shows: the sighting that decides the
+posted date, with its month, and whether the posting counts. These rows add up in any order, so a page that
+changes a posting's month, late or not, takes it from its old month to the new one. A batch costs what it
+brings, however long the history is, and the counts never read a page again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiringlake.config import DEFAULT_CONFIG, WarehouseConfig
 from hiringlake.functions.dates import date_key, from_date_key
 from hiringlake.plans.extracts import posting_ids
+from hiringlake.plans.layers import spread
 from hiringlake.sources.pages import read_function_groups, sightings
 from hiringlake.sources.storage import Warehouse, ensure_checkpoint_dir
 from hiringlake.streaming.ingest import page_stream
 
-STATE = "day int, page_seq long, hit_pos int, month int, current boolean"
-CHANGES = "month int, change long"
-# Postings can be many, so their state is kept on disk, and a checkpoint stores only what changed.
-STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
-
+POSTING_MONTHS = "job_id long, decides struct<day: int, page: long, hit: int, month: int>, valid boolean"
 
-def _count_changes(_key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Update one posting's state from new sightings; give the months that lose or gain it.
 
-    The first sighting of the newest load date tells the month. The posting counts once any of its
-    sightings is a valid one. Seen again, a sighting changes nothing.
-    """
-    day, page_seq, hit_pos, month, current = state.get if state.exists else (-1, 0, 0, 0, False)
-    before = month if current else 0
-    for rows in batches:
-        for new_day, new_page, new_hit, new_month, valid in rows[["day", "page_seq", "hit_pos", "month", "valid"]].itertuples(index=False):
-            if (new_day, -new_page, -new_hit) > (day, -page_seq, -hit_pos):
-                day, page_seq, hit_pos, month = int(new_day), int(new_page), int(new_hit), int(new_month)
-            current = current or bool(valid)
-    state.update((day, page_seq, hit_pos, month, current))
-    after = month if current else 0
-    if after != before:
-        yield pd.DataFrame([(m, c) for m, c in ((before, -1), (after, 1)) if m], columns=["month", "change"])
+def _decisive(rows: DataFrame) -> DataFrame:
+    """One row for each posting: the first sighting of the newest load date, and whether any sighting is valid."""
+    return rows.groupBy("job_id").agg(F.max("decides").alias("decides"), F.max("valid").alias("valid"))
 
 
-def month_changes(pages: DataFrame, groups: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
-    """(month, change) for every posting of a stream of pages that enters or leaves a month.
+def posting_months(pages: DataFrame, groups: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """What some pages say about each posting's month.
 
-    Months are written yyyymm; those before the cutoff or outside the calendar don't count.
+    Months are written yyyymm; those before the cutoff or outside the calendar are 0 and don't count.
     """
     posted = from_date_key(date_key("created_on"))
     cutoff = F.to_date(F.lit(str(cfg.cutoff_date_key)), "yyyyMMdd")
     counted = (posted >= F.greatest(F.lit(cfg.calendar_start), cutoff)) & (posted < F.lit(cfg.calendar_end))
-    seen = posting_ids(sightings(pages, groups)).where(F.col("job_id_int").isNotNull()).select(
-        "job_id_int", F.unix_date("load_date").alias("day"), "page_seq", "hit_pos",
-        F.when(counted, F.year(posted) * 100 + F.month(posted)).otherwise(0).alias("month"),
-        F.col("reject_reason").isNull().alias("valid"))
-    return seen.groupBy("job_id_int").applyInPandasWithState(_count_changes, CHANGES, STATE, "update", "NoTimeout")
+    month = F.when(counted, F.year(posted) * 100 + F.month(posted)).otherwise(0)
+    # Of equal load dates, the smallest page and place come first.
+    return _decisive(posting_ids(sightings(pages, groups)).where(F.col("job_id_int").isNotNull()).select(
+        F.col("job_id_int").alias("job_id"),
+        F.struct(F.unix_date("load_date").alias("day"), (-F.col("page_seq").cast("long")).alias("page"), (-F.col("hit_pos")).alias("hit"),
+                 month.alias("month")).alias("decides"),
+        F.col("reject_reason").isNull().alias("valid")))
 
 
 def run_monthly_kpis_stream(spark: SparkSession, pages_path: str, group_feed: DataFrame, wh: Warehouse,
                             cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:
     """Count the pages that are there and not counted yet; returns the counts of all pages so far.
 
-    A batch's changes are stored under its number, so a batch that runs again after a stop replaces
+    A batch's rows are stored under its number, so a batch that runs again after a stop replaces
     its own and nothing counts twice.
     """
     ensure_checkpoint_dir(spark)
-    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
-    for name, value in STATE_STORE.items():
-        spark.conf.set(name, value)
+    groups = read_function_groups(group_feed)
 
-    def store(changes: DataFrame, batch: int) -> None:
-        wh.replace(changes.groupBy("month").agg(F.sum("change").alias("change")), "stream", "month_changes", f"batch={batch}")
+    def store(pages: DataFrame, batch: int) -> None:
+        wh.replace(posting_months(spread(pages), groups, cfg), "stream", "posting_months", f"batch={batch}")
 
-    try:
-        pages = page_stream(spark, pages_path, spark.read.parquet(pages_path).schema)
-        query = (month_changes(pages, read_function_groups(group_feed), cfg).writeStream.outputMode("update").foreachBatch(store)
-                 .option("checkpointLocation", wh.path("stream", "_months_checkpoint")).trigger(availableNow=True).start())
-        query.awaitTermination()
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-    stored = wh.read_or_none("stream", "month_changes")
-    changes = spark.createDataFrame([], CHANGES) if stored is None else stored
-    return (changes.groupBy("month").agg(F.sum("change").alias("job_postings_count"))
-            .where("job_postings_count != 0")
+    (page_stream(spark, pages_path, spark.read.parquet(pages_path).schema).writeStream.foreachBatch(store)
+     .option("checkpointLocation", wh.path("stream", "_posting_months_checkpoint")).trigger(availableNow=True).start().awaitTermination())
+    stored = wh.read_or_none("stream", "posting_months")
+    postings = _decisive(spark.createDataFrame([], POSTING_MONTHS) if stored is None else stored)
+    month = F.col("decides.month")
+    return (postings.where(F.col("valid") & (month != 0)).groupBy(month.alias("month")).agg(F.count("*").alias("job_postings_count"))
             .select(F.floor(F.col("month") / 100).cast("int").alias("calendar_year"), (F.col("month") % 100).alias("month_number"),
                     "job_postings_count").orderBy("calendar_year", "month_number"))

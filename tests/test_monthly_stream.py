@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hiringlake.plans.layers import Layers, read_inputs
 from hiringlake.plans.marts import kpis_over_time
+from hiringlake.sources.pages import read_function_groups
 from hiringlake.sources.storage import Warehouse
-from hiringlake.streaming.monthly_kpis import run_monthly_kpis_stream
+from hiringlake.streaming.monthly_kpis import posting_months, run_monthly_kpis_stream
 
 
 def counts(df):
@@ -45,3 +46,12 @@ def test_posting_leaves_its_old_month(spark, data_dir, tmp_path):
     assert arrive(4, 30, "2025-09-01T00:00:00Z") == {(2025, 11): 1}
     assert arrive(5, 15, "2025-08-01T00:00:00Z") == {}
     assert arrive(6, 40, "2025-12-01T00:00:00Z", job=6, industry="junk") == {}
+
+
+def test_a_batch_leaves_one_row_for_each_posting(spark, data_dir):
+    """Made-up pages: however often a posting is seen, a batch keeps one small row of it, without Python's help."""
+    body = json.dumps({"data": [{"jobId": job, "createdOn": "2025-10-01T00:00:00Z"} for job in (5, 5, 6)]})
+    pages = spark.range(20).select(F.lit(dt.date(2025, 11, 3)).alias("load_date"), F.col("id").alias("page_seq"), F.lit(1).alias("group_id"), F.lit(body).alias("body"))
+    got = posting_months(pages, read_function_groups(read_inputs(spark, f"{data_dir}/odd")["group_feed"]))
+    assert {(r.job_id, r.decides.month, r.valid) for r in got.collect()} == {(5, 202510, True), (6, 202510, True)} and got.count() == 2
+    assert "Python" not in got._jdf.queryExecution().executedPlan().toString()
