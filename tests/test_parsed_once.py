@@ -1,5 +1,8 @@
 """Work that needs many tables parses the pages once, not once for each table."""
 
+import pytest
+
+from hiringlake import catalog
 from hiringlake.plans.layers import read_inputs
 from hiringlake.sources.storage import Warehouse
 from hiringlake.streaming.ingest import STREAMED_TABLES, ingest_batch
@@ -18,3 +21,10 @@ def test_streamed_extracts(spark, data_dir, tmp_path):
 
     ingest_batch(Watched(spark, str(tmp_path)), inputs["group_feed"], inputs["search_pages"], 0)
     assert written == dict.fromkeys(STREAMED_TABLES, False)
+
+
+@pytest.mark.parametrize("name", [
+    "silver_primary_keys", "silver_foreign_keys", "gold_relationships", "gold_unique_keys", "gold_not_null_keys", "mart_coverage",
+    "skills_deep_dive", "ml_training_dataset"])
+def test_reports(spark, data_dir, name):
+    assert not parses(getattr(catalog, name)(spark, f"{data_dir}/odd"))
