@@ -1,10 +1,14 @@
 """Work that needs many tables parses the pages once, not once for each table."""
 
+import threading
+
 import pytest
+from pyspark.sql import functions as F
 
 from hiringlake import catalog
-from hiringlake.plans.layers import read_inputs
-from hiringlake.sources.storage import Warehouse
+from hiringlake.plans.jobs import quarantine
+from hiringlake.plans.layers import Layers, read_inputs
+from hiringlake.sources.storage import Warehouse, side_by_side
 from hiringlake.streaming.ingest import STREAMED_TABLES, ingest_batch
 
 
@@ -23,6 +27,23 @@ def test_streamed_extracts(spark, data_dir, tmp_path):
     assert written == dict.fromkeys(STREAMED_TABLES, False)
 
 
+def test_quarantine_reads_only_pages_without_sightings(spark, data_dir):
+    """The bodies are broken on purpose, so every page that is parsed again is found to be bad."""
+    lay = Layers(spark, f"{data_dir}/odd").parsed_once()
+    broken = lay.pages.withColumn("body", F.lit("["))
+    bad = {r.page_seq for r in quarantine(broken, lay.sightings).where("reason = 'invalid_body'").collect()}
+    seen = {r.page_seq for r in lay.sightings.select("page_seq").distinct().collect()}
+    assert seen and bad == {r.page_seq for r in lay.pages.collect()} - seen
+
+
+def test_tables_stored_together(spark):
+    """Each waits for the other, so they end only side by side; an error reaches the caller."""
+    both = threading.Barrier(2, timeout=20)
+    assert sorted(side_by_side(lambda _: both.wait(), "ab")) == [0, 1]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(lambda n: 1 / n, [1, 0])
+
+
 @pytest.mark.parametrize("name", [
     "silver_primary_keys", "silver_foreign_keys", "gold_relationships", "gold_unique_keys", "gold_not_null_keys", "mart_coverage",
     "skills_deep_dive", "ml_training_dataset"])
