@@ -103,6 +103,17 @@ def test_repeated_text_is_removed_byte_by_byte(spark, texts):
         assert sum(s.end - s.start for s in r.spans) == r.n_bytes - len(r.kept)
 
 
+def test_only_text_that_can_repeat_in_part_is_compared(spark, texts, monkeypatch):
+    monkeypatch.setattr(repeated_text, "CHUNK", 40)
+    copies = [texts[0], texts[1], *[texts[0]] * 20]
+    rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(copies)], "id long, text binary")
+    found = {r.id: r.places for r in repeated_text.repeated_places(rows).collect()}
+    assert found.keys() == set(range(2, 22)) and all(place >= 0 for places in found.values() for place in places)
+    one_changed = rows.unionByName(spark.createDataFrame([(22, texts[0].encode() + b" more")], "id long, text binary"))
+    found = {r.id: r.places for r in repeated_text.repeated_places(one_changed).collect()}
+    assert any(place < 0 for place in found[22]) and all(place >= 0 for i in range(2, 22) for place in found[i])
+
+
 def test_an_anchor_that_fills_several_shards_is_looked_up_in_earlier_ones(texts, monkeypatch):
     monkeypatch.setattr(repeated_text, "SHARD", 1)
     rows = []
