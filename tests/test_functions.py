@@ -6,6 +6,7 @@ All titles, salaries and texts below are made up for the tests.
 import datetime as dt
 import html
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -64,6 +65,13 @@ def test_normalize_text(spark):
     assert one_col(spark, vals, normalize_text) == ["kỹ sư c c", "c", "", "hello world_1²", "e"]
 
 
+def test_trimming_does_not_slow_down_on_white_space_within_a_text(spark):
+    text = "a" + " " * 400_000 + "b"
+    started = time.monotonic()
+    assert one_col(spark, [f"\u3000{text}\r\n"], unicode_trim) == [text]
+    assert time.monotonic() - started < 20
+
+
 def test_unicode_trim(spark):
     assert one_col(spark, ["  Huế  ", "x"], unicode_trim) == ["Huế", "x"]
 
