@@ -19,7 +19,7 @@ from hiringlake.plans.gold import GOLD_BRIDGES, GOLD_LOOKUPS, GOLD_REFERENCES, G
 from hiringlake.plans.incremental import CHANGE_KEYS, LOOKUPS, changed_keys, row_digests, update_silver
 from hiringlake.plans.jobs import relationship_tests, stored_gold, stored_silver
 from hiringlake.plans.marts import MONTH, PUBLISHED_MARTS, rows_by_dimension
-from hiringlake.sources.storage import Warehouse, ensure_checkpoint_dir
+from hiringlake.sources.storage import Warehouse, ensure_checkpoint_dir, side_by_side
 
 #: Marts with averages: their dimension, its key and its name column.
 AVERAGED = {
@@ -73,7 +73,7 @@ def _only(tables: dict[str, DataFrame], postings: DataFrame) -> dict[str, DataFr
 def _for_marts(gold: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Gold of a few postings without long texts, computed once for all marts and tests."""
     gold = {**gold, "dim_job": gold["dim_job"].select("job_id", "job_level")}
-    return {name: df.checkpoint() if name in POSTING_TABLES else df for name, df in gold.items()}
+    return {**gold, **dict(zip(POSTING_TABLES, side_by_side(lambda name: gold[name].checkpoint(), POSTING_TABLES)))}
 
 
 def _newest(wh: Warehouse, *parts: str) -> dt.date | None:
@@ -83,8 +83,7 @@ def _newest(wh: Warehouse, *parts: str) -> dt.date | None:
 
 
 def _publish(wh: Warehouse, version: str) -> None:
-    for name in PUBLISHED_MARTS:
-        wh.write_csv(mart_of(wh.read("mart_sums", version, name), name), "marts", name)
+    side_by_side(lambda name: wh.write_csv(mart_of(wh.read("mart_sums", version, name), name), "marts", name), PUBLISHED_MARTS)
 
 
 def _set_newest(wh: Warehouse, d: dt.date) -> None:
@@ -99,8 +98,7 @@ def reference_report(wh: Warehouse) -> DataFrame:
 def store_marts(spark: SparkSession, wh: Warehouse, cfg: WarehouseConfig = DEFAULT_CONFIG) -> None:
     """Publish the marts and test the references of stored gold in full, as the start for :func:`refresh_day`."""
     newest, gold = _newest(wh, "silver_state"), stored_gold(wh)
-    for name in PUBLISHED_MARTS:
-        wh.replace(mart_sums(spark, gold, name, cfg), "mart_sums", newest.isoformat(), name)
+    side_by_side(lambda name: wh.replace(mart_sums(spark, gold, name, cfg), "mart_sums", newest.isoformat(), name), PUBLISHED_MARTS)
     wh.replace(relationship_tests(gold).drop("passed"), "mart_sums", newest.isoformat(), "relationships")
     _publish(wh, newest.isoformat())
     _set_newest(wh, newest)
@@ -108,18 +106,19 @@ def store_marts(spark: SparkSession, wh: Warehouse, cfg: WarehouseConfig = DEFAU
 
 def _affected(changed: dict[str, DataFrame], own: DataFrame, gold: dict[str, DataFrame], silver: dict[str, DataFrame]) -> DataFrame:
     """The changed postings, and those that refer to an id that came, went or changed its name."""
-    found = [own]
-    for dimension, table in GOLD_LOOKUPS.items():
-        key = GOLD_STORAGE_KEYS[dimension]
+    def referring(dimension: str) -> list[DataFrame]:
+        table, key = GOLD_LOOKUPS[dimension], GOLD_STORAGE_KEYS[dimension]
         # No mart shows companies, so only their being there matters.
         columns = [key] if dimension == "dim_companies" else [key, f"{key.removesuffix('_id')}_name"]
         ids = changed[LOOKUPS[table][0]].select(key)
         now, before = (df.select(*columns).join(ids, key, "left_semi") for df in (silver[table], gold[dimension]))
         other = now.exceptAll(before).unionByName(before.exceptAll(now)).select(key).distinct().checkpoint()
-        if not other.isEmpty():
-            found += [gold[child].join(other.withColumnRenamed(key, column), column, "left_semi").select("job_id")
-                      for child, column, parent, _ in GOLD_REFERENCES if parent == dimension]
-    return reduce(DataFrame.unionByName, found).distinct()
+        if other.isEmpty():
+            return []
+        return [gold[child].join(other.withColumnRenamed(key, column), column, "left_semi").select("job_id")
+                for child, column, parent, _ in GOLD_REFERENCES if parent == dimension]
+
+    return reduce(DataFrame.unionByName, sum(side_by_side(referring, GOLD_LOOKUPS), [own])).distinct()
 
 
 def _differences(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -169,23 +168,30 @@ def refresh_day(spark: SparkSession, wh: Warehouse, d: dt.date, cfg: WarehouseCo
         postings = _affected(changed, own, gold, silver).checkpoint()
         before = _for_marts(_only(gold, postings))
         after = _for_marts(build_gold(spark, _only(silver, postings), cfg))
-        for name in PUBLISHED_MARTS:
+
+        def add_up(name: str) -> None:
             stored = wh.read("mart_sums", old, name)
             parts = [(1, stored), (-1, mart_sums(spark, before, name, cfg)), (1, mart_sums(spark, after, name, cfg))]
             sums = _added_up(parts, [c for c in stored.columns if c in SUMS])
             wh.replace(sums.where(F.col(COUNT) > 0), "mart_sums", new, name)
+
+        side_by_side(add_up, PUBLISHED_MARTS)
         tests = [(1, wh.read("mart_sums", old, "relationships")), (-1, relationship_tests(before).drop("passed")),
                  (1, relationship_tests(after).drop("passed"))]
         wh.replace(_added_up(tests, ["failures"]), "mart_sums", new, "relationships")
         wh.replace(spark.createDataFrame([(d,)], "newest date"), "mart_sums", new, "complete")
 
     fresh = build_gold(spark, _only(silver, own), cfg)
-    for name in POSTING_TABLES:
-        wh.replace_keys(own, fresh[name], "job_id", "gold", name)
-    for dimension, table in GOLD_LOOKUPS.items():
-        key = GOLD_STORAGE_KEYS[dimension]
+
+    def bring_in(name: str) -> None:
+        if name in POSTING_TABLES:
+            wh.replace_keys(own, fresh[name], "job_id", "gold", name)
+            return
+        table, key = GOLD_LOOKUPS[name], GOLD_STORAGE_KEYS[name]
         ids = changed[LOOKUPS[table][0]].select(key)
-        wh.replace_keys(ids, silver[table].join(ids, key, "left_semi"), key, "gold", dimension)
+        wh.replace_keys(ids, silver[table].join(ids, key, "left_semi"), key, "gold", name)
+
+    side_by_side(bring_in, [*POSTING_TABLES, *GOLD_LOOKUPS])
     _publish(wh, new)
     _set_newest(wh, d)
     return reduce(DataFrame.unionByName, [
