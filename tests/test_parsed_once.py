@@ -49,3 +49,12 @@ def test_tables_stored_together(spark):
     "skills_deep_dive", "ml_training_dataset"])
 def test_reports(spark, data_dir, name):
     assert not parses(getattr(catalog, name)(spark, f"{data_dir}/odd"))
+
+
+def test_postings_without_texts_need_no_python(spark, data_dir):
+    lay = Layers(spark, f"{data_dir}/odd")
+    read, unread = (lay.parsed_once(texts).silver["silver_job_postings"] for texts in (True, False))
+    assert ["ArrowEvalPython" in t._jdf.queryExecution().optimizedPlan().toString() for t in (read, unread)] == [True, False]
+    others = [c for c in read.columns if c not in ("job_description", "job_requirement")]
+    assert unread.columns == read.columns
+    assert sorted(map(str, unread.select(others).collect())) == sorted(map(str, read.select(others).collect()))
