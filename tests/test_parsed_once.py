@@ -1,5 +1,6 @@
 """Work that needs many tables parses the pages once, not once for each table."""
 
+import datetime as dt
 import threading
 
 import pytest
@@ -51,10 +52,14 @@ def test_reports(spark, data_dir, name):
     assert not parses(getattr(catalog, name)(spark, f"{data_dir}/odd"))
 
 
-def test_postings_without_texts_need_no_python(spark, data_dir):
-    lay = Layers(spark, f"{data_dir}/odd")
+def test_postings_without_texts_need_no_python(spark):
+    # A posting made up for the test.
+    body = '{"data": [{"jobId": 7, "jobTitle": "Cook", "jobDescription": "<p>Soup &amp; bread</p>", "companyId": 3}]}'
+    lay = Layers(spark, inputs={
+        "search_pages": spark.createDataFrame([(dt.date(2025, 7, 1), 1, 5, body)], "load_date date, page_seq long, group_id long, body string"),
+        "group_feed": spark.createDataFrame(
+            [(0, ("5", "Food"))], "element_no long, attributes struct<groupJobFunctionId: string, groupJobFunctionName: string>")})
     read, unread = (lay.parsed_once(texts).silver["silver_job_postings"] for texts in (True, False))
     assert ["ArrowEvalPython" in t._jdf.queryExecution().optimizedPlan().toString() for t in (read, unread)] == [True, False]
-    others = [c for c in read.columns if c not in ("job_description", "job_requirement")]
-    assert unread.columns == read.columns
-    assert sorted(map(str, unread.select(others).collect())) == sorted(map(str, read.select(others).collect()))
+    assert read.first().job_description == "soup bread"
+    assert unread.first().asDict() == {**read.first().asDict(), "job_description": ""}
